@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refcurate.functions.text import blank_to_null, clean_name, name_words, strip_spaces, strip_white
+from refcurate.functions.text import clean_name, name_words, strip_spaces, strip_white
 from refcurate.operators.lookup import one_per_key
 from refcurate.operators.ordering import with_position
 
@@ -21,7 +21,7 @@ STAGE_NAME = "taxon_name"
 STAGE_SCIENTIFIC = "taxon_scientific_name"
 STAGE_PARTIAL = "taxon_scientific_name_partial"
 
-_LIST_ORDER = [F.col("taxon_sort"), F.col("taxon_id")]
+_LIST_ORDER = ["taxon_sort", "taxon_id"]
 
 
 def _stage_side(taxa: DataFrame, key: Column, tag: str) -> DataFrame:
@@ -239,7 +239,3 @@ def purge(df: DataFrame, predicate: Column) -> DataFrame:
     """Delete rows where ``predicate`` is true; rows where it is NULL stay."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
-
-def first_word_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Blank text to NULL in the given columns."""
-    return df.withColumns({c: blank_to_null(c) for c in columns})

@@ -72,7 +72,7 @@ def with_position(
     else:
         rank = F.col("_global")
     out = numbered.withColumn(name, (rank + F.lit(start)).cast("long"))
-    return out.drop("_part", "_row", "_first", "_offset", "_global", "_group_first")
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], name)
 
 
 def in_list_order(df: DataFrame, sort: str = "taxon_sort", key: str = "taxon_id") -> DataFrame:

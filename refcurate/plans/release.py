@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from refcurate.operators.exports import change_sidecar, core_export, extended_export, status_listing
 from refcurate.operators.quality import quality_summary
 from refcurate.session import read_table, scratch_dir
-from refcurate.sources.writers import release_csv_records, write_csv, write_release_csv, write_sql_dump
+from refcurate.plans.quality import ROW_FLAGS_SQL
+from refcurate.sources.writers import (
+    insert_statements,
+    release_csv_header,
+    release_csv_records,
+    write_csv,
+    write_release_csv,
+    write_sql_dump,
+)
 
 
 @dataclass
@@ -79,3 +87,84 @@ def change_sidecar_rows(spark: SparkSession, folder: str) -> DataFrame:
 def status_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Assessed taxa with their current risk category."""
     return status_listing(read_table(spark, folder, "taxa"), read_table(spark, folder, "lut_rli"))
+
+
+def sql_dump_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the master list as SQL text (table definition, then inserts in list order); return the inserts."""
+    taxa = read_table(spark, folder, "taxa")
+    write_sql_dump(taxa, "taxa", scratch_dir(spark, "sql-dump"), ["taxon_sort", "taxon_id"])
+    return insert_statements(taxa, "taxa", keep=["taxon_id"])
+
+
+# Core columns in SQL, shared by the statements below.
+_CORE_SELECT = """
+t.taxon_sort, t.is_ultrataxon, t.taxon_level, t.sp_id, t.taxon_id, t.taxon_name, t.taxon_scientific_name,
+t.family_name, t.family_scientific_name, t.t_order AS "order", t.avibase_id, t.notes, t.bird_group, t.population,
+CASE t.is_coastal WHEN 1 THEN 'Obligate' WHEN 2 THEN 'Facultative' END AS is_coastal,
+t.aust_rli_1990, t.aust_rli_2000, t.aust_rli_2010, t.aust_rli, l.category AS aust_rli_status_desc"""
+_POS = "row_number() OVER (ORDER BY t.taxon_sort NULLS LAST, t.taxon_id) AS pos"
+_CHANGE_LABEL = (
+    "CASE t.alist_change WHEN 1 THEN 'Implementable' WHEN 0.5 THEN 'Partially implementable' "
+    "WHEN 0 THEN 'Not implementable' END"
+)
+
+CORE_EXPORT_SQL = f"SELECT {_CORE_SELECT}, {_POS} FROM taxa t LEFT JOIN lut_rli l ON l.id = t.aust_rli"
+
+EXTENDED_EXPORT_SQL = f"""
+WITH t AS ({ROW_FLAGS_SQL})
+SELECT {_CORE_SELECT}, t.alist_change, t.alist_change_note, t.is_core, t.ssp_required, t.rli_required, t.reference, {_POS}
+FROM t LEFT JOIN lut_rli l ON l.id = t.aust_rli
+"""
+
+CHANGE_SIDECAR_SQL = f"""
+SELECT t.taxon_id, {_CHANGE_LABEL} AS alist_change, t.alist_change_note, {_POS}
+FROM taxa t WHERE t.alist_change IS NOT NULL
+"""
+
+STATUS_LISTING_SQL = f"""
+SELECT t.taxon_id, t.taxon_sort, t.taxon_name, t.taxon_scientific_name, {_CHANGE_LABEL} AS alist_change,
+       t.alist_change_note, t.aust_rli, l.category
+FROM taxa t JOIN lut_rli l ON l.id = t.aust_rli WHERE t.alist_change IS NOT NULL
+"""
+
+_CORE_TYPES = [
+    ("taxon_sort", "n"), ("is_ultrataxon", "n"), ("taxon_level", "s"), ("sp_id", "n"), ("taxon_id", "s"),
+    ("taxon_name", "s"), ("taxon_scientific_name", "s"), ("family_name", "s"), ("family_scientific_name", "s"),
+    ("order", "s"), ("avibase_id", "s"), ("notes", "s"), ("bird_group", "s"), ("population", "s"),
+    ("is_coastal", "s"), ("aust_rli_1990", "n"), ("aust_rli_2000", "n"), ("aust_rli_2010", "n"), ("aust_rli", "n"),
+    ("aust_rli_status_desc", "s"),
+]
+
+
+def _csv_field_sql(name: str, kind: str) -> str:
+    col = f'c."{name}"'
+    if kind == "s":
+        return f"coalesce('\"' || replace({col}, '\"', '\"\"') || '\"', '')"
+    return f"coalesce(CAST({col} AS VARCHAR), '')"
+
+
+RELEASE_CSV_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS pos, '{release_csv_header([n for n, _ in _CORE_TYPES])}' AS record
+UNION ALL
+SELECT CAST(c.pos AS BIGINT), {" || ',' || ".join(_csv_field_sql(n, k) for n, k in _CORE_TYPES)}
+FROM ({CORE_EXPORT_SQL}) c
+"""
+
+
+def _sql_dump_sql() -> str:
+    from refcurate.checklist import MASTER_SCHEMA
+
+    names = ", ".join(f'"{f.name}"' for f in MASTER_SCHEMA.fields)
+    prefix = f'INSERT INTO "taxa" ({names}) VALUES ('
+    parts = []
+    for f in MASTER_SCHEMA.fields:
+        if f.dataType.simpleString() == "string":
+            parts.append(f"coalesce('''' || replace({f.name}, '''', '''''') || '''', 'NULL')")
+        else:
+            parts.append(f"coalesce(CAST({f.name} AS VARCHAR), 'NULL')")
+    body = " || ', ' || ".join(parts)
+    escaped = prefix.replace("'", "''")
+    return f"SELECT taxon_id, '{escaped}' || {body} || ');' AS statement FROM taxa"
+
+
+SQL_DUMP_SQL = _sql_dump_sql()
