@@ -8,10 +8,13 @@ partition) gives every partition its offset.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refcurate.session import checkpoint_root
 
@@ -31,6 +34,7 @@ def with_position(
     name: str = "pos",
     start: int = 1,
     partition_by: Sequence[str] | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name`` = ``start`` + the row's rank in ``order_by`` (a dense 1..n numbering).
 
@@ -39,19 +43,29 @@ def with_position(
     group, which is the global numbering over (groups, order) minus each group's
     first number, so a large group still spreads over many tasks.
 
-    The sorted, locally numbered rows are checkpointed to the shared checkpoint
-    folder: both passes (counting and numbering) then read the same rows, and a
-    lost executor cannot renumber part of them.
+    The rows are range-partitioned into a fixed number of partitions
+    (``spark.sql.shuffle.partitions``), which adaptive execution never merges,
+    so the counting pass and the numbering pass see the same partitions: they
+    share one exchange, and a recomputed partition (after a lost executor) is
+    sampled, split and sorted the same way again. With ``materialize`` (the
+    default, for results used more than once) the numbered rows are
+    checkpointed first; a result read once can skip that write.
     """
     groups = list(partition_by or [])
     order = [F.col(g).asc_nulls_last() for g in groups] + _order_cols(order_by)
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     tagged = (
-        df.orderBy(*order)
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    if materialize:
+        # Written once to the checkpoint folder: later passes and callers reuse the numbered rows
+        # instead of sorting the input again.
+        checkpoint_root(spark)
+        tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
@@ -75,6 +89,58 @@ def with_position(
     return out.select(*[F.col(f"`{c}`") for c in df.columns], name)
 
 
+def _local_cumsum(value: str, out: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry = 0
+        for batch in batches:
+            values = pc.fill_null(batch.column(value), 0).cast(pa.int64())
+            sums = pc.add(pc.cumulative_sum(values), carry) if len(values) else values
+            if len(values):
+                carry = sums[-1].as_py()
+            yield batch.append_column(out, sums)
+
+    return run
+
+
+def running_sum(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    value: str,
+    out: str,
+    partition_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add ``out`` = the sum of ``value`` (a non-negative integer) over all rows up to and including
+    this one in ``order_by`` order, restarting per ``partition_by`` group.
+
+    Rows are range-partitioned and sorted by Spark; one vectorised Arrow pass
+    per partition adds the local cumulative sum, and one small table of
+    partition totals (one row per partition) supplies the offsets. Ties take
+    an arbitrary but fixed order, so ``order_by`` should be total.
+    """
+    groups = list(partition_by or [])
+    order = [F.col(g).asc_nulls_last() for g in groups] + _order_cols(order_by)
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    sorted_rows = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    )
+    schema = T.StructType(sorted_rows.schema.fields + [T.StructField("_local", T.LongType())])
+    checkpoint_root(spark)
+    local = sorted_rows.mapInArrow(_local_cumsum(value, "_local"), schema).checkpoint(eager=True)
+    totals = local.groupBy("_part").agg(F.max("_local").alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    summed = local.join(F.broadcast(offsets), "_part").withColumn("_global", F.col("_local") + F.col("_offset"))
+    if groups:
+        # The running sum just before a group's first row is its smallest (global - value).
+        starts = summed.groupBy(*groups).agg(F.min(F.col("_global") - F.coalesce(F.col(value), F.lit(0))).alias("_start"))
+        summed = summed.join(starts, [summed[g].eqNullSafe(starts[g]) for g in groups]).drop(*[starts[g] for g in groups])
+        result = F.col("_global") - F.col("_start")
+    else:
+        result = F.col("_global")
+    return summed.withColumn(out, result.cast("long")).select(*[F.col(f"`{c}`") for c in df.columns], out)
+
+
 def in_list_order(df: DataFrame, sort: str = "taxon_sort", key: str = "taxon_id") -> DataFrame:
     """Sort by list position with NULL positions last (Spark's default puts NULL first)."""
     return df.orderBy(*list_order(sort, key))

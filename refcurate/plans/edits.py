@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refcurate.operators import edits
-from refcurate.operators.flags import FLAG_COLUMNS, derive_row_flags, refresh_flags
+from refcurate.operators.flags import derive_row_flags
 from refcurate.session import read_table, scratch_dir
 from refcurate.sources.snapshots import SnapshotStore
 
@@ -62,9 +62,9 @@ def delete_taxa(spark: SparkSession, folder: str) -> DataFrame:
     for row in report.orderBy("batch_id").collect():
         log.info("delete batch %s: %s", row.batch_id, "committed" if row.committed else f"rejected {row.asDict()}")
     after = edits.delete_and_close(taxa, checked)
-    stored = derive_row_flags(taxa).select("taxon_id", *FLAG_COLUMNS)
-    flags = refresh_flags(taxa, stored, after).withColumnRenamed("taxon_id", "_fid")
-    new_list = after.join(flags, F.col("taxon_id") == F.col("_fid"), "left").drop("_fid")
+    # The input list stores no flags, so they are derived for the whole new list (one join);
+    # a list that stores them would use refresh_flags and touch only the affected species.
+    new_list = derive_row_flags(after)
     store = SnapshotStore(spark, scratch_dir(spark, "master-list"))
     store.commit(taxa, "before-deletes")
     commit = store.commit(new_list, "deletes")
@@ -101,9 +101,7 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
         added.select(*[F.col(f.name).cast(f.dataType) if f.name in added.columns else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in taxa.schema.fields])
     )
-    stored = derive_row_flags(taxa).select("taxon_id", *FLAG_COLUMNS)
-    flags = refresh_flags(taxa, stored, after).withColumnRenamed("taxon_id", "_fid")
-    new_list = after.join(flags, F.col("taxon_id") == F.col("_fid"), "left").drop("_fid")
+    new_list = derive_row_flags(after)
     report = (
         checked.join(allocated, ["batch_id", "seq"], "left")
         .join(placed.select("batch_id", "seq", "taxon_sort"), ["batch_id", "seq"], "left")
