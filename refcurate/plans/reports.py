@@ -38,7 +38,7 @@ CHANGE_CLASS_REPORT_SQL = """
 WITH p AS (SELECT taxon_level, change_class AS class_id, 1 AS a, 0 AS b FROM taxa WHERE change_class IS NOT NULL
            UNION ALL SELECT taxon_level, change_class_avilist, 0, 1 FROM taxa WHERE change_class_avilist IS NOT NULL)
 SELECT taxon_level, class_id, CAST(sum(a) AS BIGINT) AS n_change_class, CAST(sum(b) AS BIGINT) AS n_change_class_avilist
-FROM p GROUP BY taxon_level, class_id
+FROM p GROUP BY taxon_level, class_id, CASE WHEN taxon_level IS NULL THEN a END
 """
 
 
