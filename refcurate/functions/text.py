@@ -87,7 +87,7 @@ def csv_field(c: Column | str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         text = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     elif isinstance(data_type, T.BooleanType):
-        text = F.when(c, F.lit("true")).otherwise(F.lit("false"))
+        text = F.when(c, F.lit("true")).when(~c, F.lit("false"))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
@@ -99,7 +99,7 @@ def sql_literal(c: Column | str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         text = F.concat(F.lit("'"), F.replace(c, F.lit("'"), F.lit("''")), F.lit("'"))
     elif isinstance(data_type, T.BooleanType):
-        text = F.when(c, F.lit("TRUE")).otherwise(F.lit("FALSE"))
+        text = F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
     elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         text = F.concat(F.lit("'"), F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit("'"))
     elif isinstance(data_type, T.DateType):

@@ -42,11 +42,12 @@ def upsert(store: SnapshotStore, changed: DataFrame, label: str) -> None:
     """Replace the rows of the changed keys (full values) in the store's current version."""
     if label in store.labels():
         return
+    changed = changed.select(*REVIEW_COLUMNS, "n_updates")
     if store.current() is None:
         store.commit(changed, label)
         return
     current = store.read_current()
-    kept = current.join(changed.select(*KEYS), KEYS, "left_anti")
+    kept = current.join(changed.select(*KEYS), KEYS, "left_anti").select(*changed.columns)
     store.commit(kept.unionByName(changed), label)
 
 

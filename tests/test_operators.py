@@ -264,12 +264,8 @@ def test_positions_and_running_sums_do_not_depend_on_partitioning(spark):
         items.sort()
         assert [p for _, _, p in items] == list(range(1, len(items) + 1))
     summed = running_sum(df.withColumn("id", F.monotonically_increasing_id()), [F.col("k"), F.col("id")], "w", "cum")
-    got = sorted((r.k, r.id, r.cum) for r in summed.collect())
     total = 0
-    for k, _, cum in got:
-        pass
-    ordered = sorted(summed.collect(), key=lambda r: (r.k, r.id))
-    for r in ordered:
+    for r in sorted(summed.collect(), key=lambda r: (r.k, r.id)):
         total += r.w
         assert r.cum == total
 
