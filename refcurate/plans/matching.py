@@ -270,8 +270,37 @@ def find_unmatched_ids(spark: SparkSession, folder: str) -> DataFrame:
     return diff
 
 
+def id_diff_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Five counts of cleaned distinct taxon ids: master list, authority list, both, and each side only."""
+    return matching.key_diff_counts(read_table(spark, folder, "taxa"), read_table(spark, folder, "authority"), "taxon_id")
+
+
 _SQL_WHITE = "[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]"
 
+ID_DIFF_COUNTS_SQL = f"""
+WITH l AS (SELECT DISTINCT regexp_replace(taxon_id, '^{_SQL_WHITE}+|{_SQL_WHITE}+$', '', 'g') AS id FROM taxa),
+r AS (SELECT DISTINCT regexp_replace(taxon_id, '^{_SQL_WHITE}+|{_SQL_WHITE}+$', '', 'g') AS id FROM authority),
+lc AS (SELECT id FROM l WHERE id IS NOT NULL AND id <> '' AND lower(id) NOT IN ('nan', 'none', 'null')),
+rc AS (SELECT id FROM r WHERE id IS NOT NULL AND id <> '' AND lower(id) NOT IN ('nan', 'none', 'null'))
+SELECT (SELECT count(*) FROM lc) AS "left", (SELECT count(*) FROM rc) AS "right",
+       (SELECT count(*) FROM lc WHERE id IN (SELECT id FROM rc)) AS both,
+       (SELECT count(*) FROM lc WHERE id NOT IN (SELECT id FROM rc)) AS left_only,
+       (SELECT count(*) FROM rc WHERE id NOT IN (SELECT id FROM lc)) AS right_only
+"""
+
+
+def taxon_range_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each taxon once with its taxon id as found in the range bridge, or NULL when no range maps to it."""
+    taxa = read_table(spark, folder, "taxa").select("taxon_id", "sp_id")
+    bridge = read_table(spark, folder, "ranges").select(F.col("taxon_id").alias("bridge_taxon_id")).distinct()
+    return taxa.join(bridge, F.col("taxon_id") == F.col("bridge_taxon_id"), "left")
+
+
+TAXON_RANGE_INVENTORY_SQL = """
+SELECT t.taxon_id, t.sp_id, b.taxon_id AS bridge_taxon_id
+FROM taxa t LEFT JOIN (SELECT DISTINCT taxon_id FROM ranges) b ON t.taxon_id = b.taxon_id
+"""
+
 FIND_UNMATCHED_IDS_SQL = f"""
 WITH l AS (SELECT DISTINCT regexp_replace(taxon_id, '^{_SQL_WHITE}+|{_SQL_WHITE}+$', '', 'g') AS id FROM taxa),
 r AS (SELECT DISTINCT regexp_replace(taxon_id, '^{_SQL_WHITE}+|{_SQL_WHITE}+$', '', 'g') AS id FROM authority),

@@ -99,6 +99,33 @@ FROM (SELECT taxon_level, coalesce(change_class, 'Missing') AS label, count(*) A
 """
 
 
+def both_classes_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per taxon level that carry both change-class columns."""
+    taxa = read_table(spark, folder, "taxa")
+    both = F.col("change_class").isNotNull() & F.col("change_class_avilist").isNotNull()
+    return taxa.groupBy("taxon_level").agg(F.count_if(both).alias("n_both"), F.count(F.lit(1)).alias("n_rows"))
+
+
+BOTH_CLASSES_BY_LEVEL_SQL = """
+SELECT taxon_level, count(*) FILTER (WHERE change_class IS NOT NULL AND change_class_avilist IS NOT NULL) AS n_both,
+       count(*) AS n_rows
+FROM taxa GROUP BY taxon_level
+"""
+
+
+def species_subset(spark: SparkSession, folder: str) -> DataFrame:
+    """The species-only view of the list (rows at level 'sp')."""
+    taxa = read_table(spark, folder, "taxa")
+    return taxa.filter(F.col("taxon_level") == "sp").select(
+        "taxon_id", "taxon_sort", "sp_id", "taxon_name", "taxon_scientific_name", "population"
+    )
+
+
+SPECIES_SUBSET_SQL = """
+SELECT taxon_id, taxon_sort, sp_id, taxon_name, taxon_scientific_name, population FROM taxa WHERE taxon_level = 'sp'
+"""
+
+
 def count_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Listed ultrataxa per taxon level."""
     return summary.count_by_level(read_table(spark, folder, "taxa"))
