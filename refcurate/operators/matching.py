@@ -236,6 +236,14 @@ def conflicting_repeats(df: DataFrame, key: str) -> DataFrame:
 
 
 def purge(df: DataFrame, predicate: Column) -> DataFrame:
-    """Delete rows where ``predicate`` is true; rows where it is NULL stay."""
-    return df.filter(~F.coalesce(predicate, F.lit(False)))
+    """Delete rows where ``predicate`` is true; rows where it is NULL stay.
+
+    See ``purge_value`` for the common one-column case, which reaches the scan as a pushed filter.
+    """
+    return df.filter(predicate.isNull() | ~predicate)
+
+
+def purge_value(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Delete rows whose ``column`` equals ``value`` exactly; rows with NULL stay."""
+    return df.filter(F.col(column).isNull() | (F.col(column) != value))
 

@@ -314,7 +314,7 @@ UNION ALL SELECT 'right_only', id FROM rc WHERE id NOT IN (SELECT id FROM lc)
 def purge_unrecognised(spark: SparkSession, folder: str) -> DataFrame:
     """The authority list without rows marked exactly 'NR'."""
     authority = read_table(spark, folder, "authority")
-    return matching.purge(authority, F.col("recognised") == "NR").select(
+    return matching.purge_value(authority, "recognised", "NR").select(
         "taxon_id", "taxon_name", "taxon_scientific_name", "recognised"
     )
 
