@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -141,6 +143,82 @@ def running_sum(
     return summed.withColumn(out, result.cast("long")).select(*[F.col(f"`{c}`") for c in df.columns], out)
 
 
+_NO_VALUE = np.iinfo(np.int64).min
+
+
+def _group_starts(batch: pa.RecordBatch, groups: Sequence[str]) -> np.ndarray:
+    """True where a row's group differs from the row before it (NULL equals NULL)."""
+    n = batch.num_rows
+    new = np.zeros(n, dtype=bool)
+    new[0] = True
+    for g in groups:
+        col = batch.column(g)
+        if n > 1:
+            a, b = col.slice(1), col.slice(0, n - 1)
+            same = pc.or_(pc.fill_null(pc.equal(a, b), False), pc.and_(pc.is_null(a), pc.is_null(b)))
+            new[1:] |= ~same.to_numpy(zero_copy_only=False)
+    return new
+
+
+def _local_group_max(value: str, out: str, groups: Sequence[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry_key, carry = None, _NO_VALUE
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                yield batch.append_column(out, pa.nulls(0, pa.int64()))
+                continue
+            new = _group_starts(batch, groups)
+            vals = pc.fill_null(batch.column(value).cast(pa.int64()), _NO_VALUE).to_numpy(zero_copy_only=False)
+            seg = np.cumsum(new)
+            local = pd.Series(vals).groupby(seg).cummax().to_numpy()
+            first_key = tuple(batch.column(g)[0].as_py() for g in groups)
+            if carry_key == first_key:
+                first = seg == 1
+                local[first] = np.maximum(local[first], carry)
+            carry_key = tuple(batch.column(g)[n - 1].as_py() for g in groups)
+            carry = local[-1]
+            mask = local == _NO_VALUE
+            yield batch.append_column(out, pa.array(local, type=pa.int64(), mask=mask))
+
+    return run
+
+
+def running_max(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    value: str,
+    out: str,
+    partition_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add ``out`` = the largest ``value`` (an integer; NULLs skipped) over all rows up to and including
+    this one in ``order_by`` order within its ``partition_by`` group; NULL before the first value.
+
+    A large group spans many range partitions: each partition keeps a running
+    maximum per group in one vectorised pass, and a small table of per
+    (partition, group) maxima carries each group's earlier maximum forward.
+    """
+    groups = list(partition_by or [])
+    order = [F.col(g).asc_nulls_last() for g in groups] + _order_cols(order_by)
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    sorted_rows = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    )
+    schema = T.StructType(sorted_rows.schema.fields + [T.StructField("_local", T.LongType())])
+    checkpoint_root(spark)
+    local = sorted_rows.mapInArrow(_local_group_max(value, "_local", groups), schema).checkpoint(eager=True)
+    per_part = local.groupBy("_part", *groups).agg(F.max(value).cast("long").alias("_pmax"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carries = per_part.select(
+        F.col("_part").alias("_cpart"), *[F.col(g).alias(f"_c_{g}") for g in groups], F.max("_pmax").over(earlier).alias("_carry")
+    )
+    cond = [F.col("_part") == F.col("_cpart")] + [F.col(g).eqNullSafe(F.col(f"_c_{g}")) for g in groups]
+    joined = local.join(carries, cond, "left")
+    result = F.greatest(F.col("_local"), F.col("_carry"))
+    return joined.withColumn(out, result).select(*[F.col(f"`{c}`") for c in df.columns], out)
+
+
 def in_list_order(df: DataFrame, sort: str = "taxon_sort", key: str = "taxon_id") -> DataFrame:
     """Sort by list position with NULL positions last (Spark's default puts NULL first)."""
     return df.orderBy(*list_order(sort, key))

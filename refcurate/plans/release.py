@@ -8,12 +8,13 @@ the live table changes while the release is built.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refcurate.operators.exports import change_sidecar, core_export, extended_export, status_listing
+from refcurate.operators.ordering import with_position
 from refcurate.operators.quality import quality_summary
 from refcurate.session import read_table, scratch_dir
 from refcurate.plans.quality import ROW_FLAGS_SQL
@@ -41,12 +42,18 @@ def publish_release(taxa: DataFrame, lut: DataFrame, folder: str, table: str = "
     taxa.write.mode("errorifexists").parquet(f"{folder}/snapshot")
     snap = spark.read.parquet(f"{folder}/snapshot")
     core = core_export(snap, lut)
-    write_release_csv(core, f"{folder}/core_csv")
-    lut_rows = lut.select("id", "code", "category")
-    write_release_csv(lut_rows.withColumn("pos", F.col("id").cast("long") + 1), f"{folder}/lookup_csv")
-    write_release_csv(change_sidecar(snap), f"{folder}/changes_csv")
-    write_sql_dump(snap, table, f"{folder}/sql_dump", ["taxon_sort", "taxon_id"])
-    write_csv(quality_summary(snap, lut), f"{folder}/quality_csv")
+    lut_rows = with_position(lut.select("id", "code", "category"), ["id"], materialize=False)
+    outputs = [
+        lambda: write_release_csv(core, f"{folder}/core_csv"),
+        lambda: write_release_csv(lut_rows, f"{folder}/lookup_csv"),
+        lambda: write_release_csv(change_sidecar(snap), f"{folder}/changes_csv"),
+        lambda: write_sql_dump(snap, table, f"{folder}/sql_dump", ["taxon_sort", "taxon_id"]),
+        lambda: write_csv(quality_summary(snap, lut), f"{folder}/quality_csv"),
+    ]
+    # The files depend only on the pinned snapshot, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(write) for write in outputs]:
+            done.result()
     return Release(folder, core)
 
 

@@ -11,7 +11,7 @@ from refcurate.operators.clean import keep_first, normalize_requests, sanitize_h
 from refcurate.operators.edits import allocate_ids
 from refcurate.operators.flags import derive_row_flags, refresh_flags
 from refcurate.operators.matching import cascade_match, flag_by_fallback, key_diff, match_rollup
-from refcurate.operators.ordering import running_sum, with_position
+from refcurate.operators.ordering import running_max, running_sum, with_position
 from refcurate.operators.reconcile import changelog, drift_flags, reconcile_codes, row_diff, split_compound_code
 from refcurate.operators.summary import class_by_level, next_id
 
@@ -273,3 +273,16 @@ def test_positions_and_running_sums_do_not_depend_on_partitioning(spark):
 def test_decimal_domain_literals(spark):
     df = spark.createDataFrame([(Decimal("0.5"),), (Decimal("0.7"),)], "alist_change decimal(3,1)")
     assert df.filter(F.col("alist_change").isin([Decimal("0"), Decimal("0.5"), Decimal("1")])).count() == 1
+
+
+def test_running_max_spans_partitions_and_groups(spark):
+    rows = [(g, i, (i * 7919) % 97 if i % 5 else None) for g in (1, 2) for i in range(120)]
+    df = spark.createDataFrame(rows, "g int, i int, v long").repartition(7)
+    got = {(r.g, r.i): r.m for r in running_max(df, ["i"], "v", "m", partition_by=["g"]).collect()}
+    for g in (1, 2):
+        best = None
+        for i in range(120):
+            v = (i * 7919) % 97 if i % 5 else None
+            if v is not None:
+                best = v if best is None else max(best, v)
+            assert got[(g, i)] == best

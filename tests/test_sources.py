@@ -12,7 +12,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from refcurate.plans.ingest import LoadError, ingest_edited_copy, new_store_from
 from refcurate.sources.readers import import_feed, read_delimited, read_request_files
@@ -160,4 +159,3 @@ def test_ingest_refuses_a_value_that_does_not_cast(spark, small_dir):
     assert [(r.taxon_id, r.taxon_sort, r.taxon_name) for r in new.collect()] == [("u1", 12, " Emu ")]
     with pytest.raises(SnapshotError):
         ingest_edited_copy(spark, path, store, "before")  # the archive label is used now
-    assert F is not None
