@@ -66,7 +66,7 @@ def delete_taxa(spark: SparkSession, folder: str) -> DataFrame:
     # a list that stores them would use refresh_flags and touch only the affected species.
     new_list = derive_row_flags(after)
     store = SnapshotStore(spark, scratch_dir(spark, "master-list"))
-    store.commit(taxa, "before-deletes")
+    store.adopt(f"{folder}/taxa.parquet", "before-deletes")
     commit = store.commit(new_list, "deletes")
     return spark.read.parquet(commit.path).select("taxon_id", "taxon_sort")
 
@@ -109,7 +109,7 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
     )
     if not dry_run:
         store = SnapshotStore(spark, scratch_dir(spark, "master-list"))
-        store.commit(taxa, "before-additions")
+        store.adopt(f"{folder}/taxa.parquet", "before-additions")
         store.commit(new_list, "additions")
     return report.select("batch_id", "seq", "taxon_id", "sp_id", "taxon_sort", "errors", "valid", "batch_valid", "committed")
 

@@ -93,6 +93,16 @@ class SnapshotStore:
         self._append(seq, "version", label, path, n)
         return Commit(seq, label, path, n)
 
+    def adopt(self, path: str, label: str) -> Commit:
+        """Register an existing, never-modified table at ``path`` as the current version, without a copy."""
+        entries = self._entries()
+        if any(e.label == label for e in entries):
+            raise SnapshotError(f"label {label!r} is already used in {self.root}")
+        seq = (entries[-1].seq + 1) if entries else 1
+        n = self.spark.read.parquet(path).count()
+        self._append(seq, "version", label, path, n)
+        return Commit(seq, label, path, n)
+
     def record(self, label: str, kind: str) -> None:
         """Log a decision that changes no data (such as a rejected edit) under ``label``."""
         entries = self._entries()
