@@ -20,6 +20,7 @@ from refcurate.operators.clean import conform
 from refcurate.operators.flags import FLAG_COLUMNS, derive_row_flags
 from refcurate.sources.readers import read_edited_copy
 from refcurate.sources.snapshots import SnapshotError, SnapshotStore, validate_replacement
+from refcurate.sources.workbooks import read_edited_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +52,13 @@ def cast_checked(text: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def ingest_edited_copy(spark: SparkSession, path: str, store: SnapshotStore, label: str) -> DataFrame:
+def ingest_edited_copy(
+    spark: SparkSession, path: str, store: SnapshotStore, label: str, fmt: str = "csv"
+) -> DataFrame:
     """Replace the live list in ``store`` with the edited copy at ``path``; keep the old one under ``label``.
 
+    ``fmt`` is 'csv' (a header row, quoted text) or 'xlsx' (the first sheet of each workbook).
+
     Returns the new live table with the live columns. Nothing is replaced when
     the copy is empty, a value does not cast, the label is used, or the staged
     columns differ from the live ones.
@@ -63,7 +68,7 @@ def ingest_edited_copy(spark: SparkSession, path: str, store: SnapshotStore, lab
     live_schema = T.StructType(live_fields)
     if label in store.labels():
         raise SnapshotError(f"archive label {label!r} is already used")
-    edited = read_edited_copy(spark, path)
+    edited = read_edited_workbooks(spark, path) if fmt == "xlsx" else read_edited_copy(spark, path)
     if edited.limit(1).count() == 0:
         raise SnapshotError(f"refusing an empty edited copy: {path}")
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in live_fields])

@@ -159,3 +159,50 @@ def test_ingest_refuses_a_value_that_does_not_cast(spark, small_dir):
     assert [(r.taxon_id, r.taxon_sort, r.taxon_name) for r in new.collect()] == [("u1", 12, " Emu ")]
     with pytest.raises(SnapshotError):
         ingest_edited_copy(spark, path, store, "before")  # the archive label is used now
+
+
+def _tiny_workbook(path: str) -> None:
+    """A made-up two-sheet workbook: shared and inline strings, a number, a gap and a boolean."""
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                   '<sheet name="List" sheetId="1" r:id="rId1"/><sheet name="Other" sheetId="2" r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Target="worksheets/sheet2.xml"/>'
+                   '</Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t>TAXON ID</t></si><si><t>TAXON NAME</t></si>'
+                   '<si><t>Émeu "big"</t></si></sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="inlineStr"><is><t>FLAG</t></is></c></row>'
+                   '<row r="2"><c r="A2"><v>12</v></c><c r="B2" t="s"><v>2</v></c><c r="C2" t="b"><v>1</v></c></row>'
+                   '<row r="3"><c r="A3" t="inlineStr"><is><t>u3</t></is></c></row>'
+                   '</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{main}"><sheetData></sheetData></worksheet>')
+
+
+def test_read_workbooks_cells_as_text(spark):
+    from refcurate.sources.workbooks import read_workbooks, with_header
+
+    folder = _new_dir()
+    _tiny_workbook(os.path.join(folder, "edited.xlsx"))
+    rows = read_workbooks(spark, folder)
+    got = sorted((r.row_number, r.cells) for r in rows.collect())
+    assert got == [(1, ["TAXON ID", "TAXON NAME", "FLAG"]), (2, ["12", 'Émeu "big"', "TRUE"]), (3, ["u3"])]
+    table = with_header(rows)
+    assert table.columns == ["file_name", "row_number", "TAXON ID", "TAXON NAME", "FLAG"]
+    assert sorted((r["TAXON ID"], r["FLAG"]) for r in table.collect()) == [("12", "TRUE"), ("u3", None)]
+
+
+def test_ingest_from_a_workbook(spark, small_dir):
+    taxa = spark.read.parquet(os.path.join(small_dir, "taxa.parquet")).limit(3)
+    folder = _new_dir()
+    store = new_store_from(spark, taxa, os.path.join(folder, "live"))
+    books = os.path.join(folder, "books")
+    os.makedirs(books)
+    _tiny_workbook(os.path.join(books, "edited.xlsx"))
+    new = ingest_edited_copy(spark, books, store, "before-workbook", fmt="xlsx")
+    assert sorted((r.taxon_id, r.taxon_name) for r in new.collect()) == [("12", 'Émeu "big"'), ("u3", None)]
