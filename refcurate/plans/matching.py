@@ -14,6 +14,7 @@ from refcurate.operators.clean import merge_ratings
 from refcurate.operators.lookup import lookup_values
 from refcurate.operators.ordering import sample_keys, with_position
 from refcurate.operators.quality import padded_rows
+from refcurate.plans.common import commit_master
 from refcurate.session import read_table, scratch_dir
 from refcurate.sources.writers import write_csv
 
@@ -107,10 +108,11 @@ FROM (SELECT taxon_name, count(*) AS n FROM feed GROUP BY taxon_name HAVING coun
 
 
 def flag_non_breeding(spark: SparkSession, folder: str) -> DataFrame:
-    """Taxa an outside trait list calls non-breeding only (common name first, scientific name as fallback)."""
+    """Taxa an outside trait list calls non-breeding only (common name first, scientific name as fallback);
+    the flag is written onto a new version of the master list."""
     taxa = read_table(spark, folder, "taxa")
     flagged = matching.flag_by_fallback(taxa, read_table(spark, folder, "traits"))
-    return flagged.select("taxon_id", "non_breeding")
+    return commit_master(spark, folder, flagged, "non-breeding").select("taxon_id", "non_breeding")
 
 
 FLAG_NON_BREEDING_SQL = """

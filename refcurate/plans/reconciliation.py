@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refcurate.operators import reconcile
 from refcurate.operators.clean import keep_first, nullify, update_from
+from refcurate.plans.common import commit_master
 from refcurate.session import read_table, scratch_dir
-from refcurate.sources.snapshots import SnapshotStore
+from refcurate.sources.writers import write_csv
+
+log = logging.getLogger(__name__)
 
 FLAGS = reconcile.FLAG_NAMES + ["sci_name_absent"]
 
 
-def reconcile_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Seven drift flags on every row of the current edition."""
+def drift_flag_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven drift flags on every row of the current edition (nothing written)."""
     return reconcile.drift_flags(read_table(spark, folder, "taxa"), read_table(spark, folder, "taxa_old"))
 
 
+def reconcile_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven drift flags on every row of the current edition, written onto a new version of the list;
+    the sum of each flag is logged (NULL when never set)."""
+    taxa = read_table(spark, folder, "taxa")
+    flagged = reconcile.drift_flags(taxa, read_table(spark, folder, "taxa_old"), keep=taxa.columns)
+    stored = commit_master(spark, folder, flagged, "drift-flags")
+    log.info("drift flag totals: %s", reconcile.flag_totals(stored, FLAGS).first().asDict())
+    return stored.select("taxon_id", *FLAGS)
+
+
 def _drift_sql(target: str, with_absent: bool) -> str:
     fields = {"id": "taxon_id", "common": "taxon_name", "sci": "taxon_scientific_name"}
     vanished = {
@@ -54,7 +69,7 @@ def retired_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of each drift flag; NULL when it is never set."""
-    return reconcile.flag_totals(reconcile_versions(spark, folder), FLAGS)
+    return reconcile.flag_totals(drift_flag_rows(spark, folder), FLAGS)
 
 
 def version_row_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,9 +202,8 @@ def apply_reco_classes(spark: SparkSession, folder: str) -> DataFrame:
         ("taxon_id", "taxon_id"),
         {"change_class": "change_class", "change_class_notes": "note", "sum_ref_diff_queries": "score"},
     )
-    store = SnapshotStore(spark, scratch_dir(spark, "master-list"))
-    commit = store.commit(updated, "reco-classes")
-    return spark.read.parquet(commit.path).select("taxon_id", "change_class", "change_class_notes", "sum_ref_diff_queries")
+    stored = commit_master(spark, folder, updated, "reco-classes")
+    return stored.select("taxon_id", "change_class", "change_class_notes", "sum_ref_diff_queries")
 
 
 _RECO_PICK_SQL = """
@@ -282,7 +296,8 @@ def review_export(spark: SparkSession, folder: str) -> DataFrame:
         "taxon_id", "taxon_sort", "taxon_name", "taxon_scientific_name", *FLAGS,
         "change_class", "change_class_notes", "panel_c_verdict",
     )
-    result.write.parquet(scratch_dir(spark, "review-export"))
+    # A CSV for checking by hand in a spreadsheet.
+    write_csv(result, scratch_dir(spark, "review-export"))
     return result
 
 
