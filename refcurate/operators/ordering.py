@@ -143,6 +143,29 @@ def running_sum(
     return summed.withColumn(out, result.cast("long")).select(*[F.col(f"`{c}`") for c in df.columns], out)
 
 
+def dense_ids(df: DataFrame, order_by: Sequence[str], name: str = "row_id", chunk: int = 100_000) -> DataFrame:
+    """Number every row 1..n in ``order_by`` order (ascending, NULL last), where the order runs over all
+    columns, so rows that tie are exact copies and take consecutive ids.
+
+    Copies are counted first (a partial aggregate, so a heavily copied row is
+    combined map-side), the distinct rows are numbered by a running sum of
+    their counts, and each distinct row's id range is cut into chunks of at
+    most ``chunk`` ids that are spread over tasks before being expanded back
+    into rows. No task ever holds all copies of a row.
+    """
+    cols = list(df.columns)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    summed = running_sum(counted, [F.col(c).asc_nulls_last() for c in order_by], "_n", "_end")
+    pieces = summed.withColumn("_start", F.col("_end") - F.col("_n") + 1).withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("long")))
+    )
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = pieces.repartition(n, "_start", "_piece")
+    lo = F.col("_start") + F.col("_piece") * chunk
+    hi = F.least(lo + chunk - 1, F.col("_end"))
+    return spread.select(F.explode(F.sequence(lo, hi)).alias(name), *[F.col(f"`{c}`") for c in cols])
+
+
 _NO_VALUE = np.iinfo(np.int64).min
 
 

@@ -12,7 +12,7 @@ from refcurate import checklist
 from refcurate.operators import matching
 from refcurate.operators.clean import merge_ratings
 from refcurate.operators.lookup import lookup_values
-from refcurate.operators.ordering import sample_keys, with_position
+from refcurate.operators.ordering import dense_ids, sample_keys
 from refcurate.operators.quality import padded_rows
 from refcurate.plans.common import commit_master
 from refcurate.session import read_table, scratch_dir
@@ -343,7 +343,7 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """A dense 1..n surrogate key for the outside feed in a fixed column order."""
     feed = read_table(spark, folder, "feed")
     order = _FEED_ORDER + [c for c in feed.columns if c not in _FEED_ORDER]
-    numbered = with_position(feed, [F.col(c).asc_nulls_last() for c in order], name="row_id")
+    numbered = dense_ids(feed, order, name="row_id")
     return numbered.select("row_id", "taxon_scientific_name_original", "taxon_name", "family", "taxon_rank")
 
 

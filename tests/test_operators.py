@@ -286,3 +286,14 @@ def test_running_max_spans_partitions_and_groups(spark):
             if v is not None:
                 best = v if best is None else max(best, v)
             assert got[(g, i)] == best
+
+
+def test_dense_ids_number_copies_consecutively_across_chunks(spark):
+    from refcurate.operators.ordering import dense_ids
+
+    rows = [("b", None)] * 23 + [("a", 2), ("a", None), (None, 1), ("c", 5)] + [("a", 2)] * 4
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = sorted((r.row_id, r.k, r.v) for r in dense_ids(df, ["k", "v"], chunk=5).collect())
+    assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+    expected = sorted(rows, key=lambda r: ((r[0] is None, r[0] or ""), (r[1] is None, r[1] or 0)))
+    assert [(k, v) for _, k, v in got] == expected
