@@ -242,6 +242,91 @@ def running_max(
     return joined.withColumn(out, result).select(*[F.col(f"`{c}`") for c in df.columns], out)
 
 
+def _local_count_and_max(count: str, value: str, c_out: str, x_out: str, groups: Sequence[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry_key, carry_c, carry_x = None, 0, _NO_VALUE
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                yield batch.append_column(c_out, pa.nulls(0, pa.int64())).append_column(x_out, pa.nulls(0, pa.int64()))
+                continue
+            new = _group_starts(batch, groups)
+            seg = np.cumsum(new)
+            counts = pc.fill_null(batch.column(count).cast(pa.int64()), 0).to_numpy(zero_copy_only=False)
+            first_key = tuple(batch.column(g)[0].as_py() for g in groups)
+            same_group = carry_key == first_key
+            local_c = pd.Series(counts).groupby(seg).cumsum().to_numpy()
+            if same_group:
+                local_c[seg == 1] += carry_c
+            raw = batch.column(value).cast(pa.int64())
+            present = pc.is_valid(raw).to_numpy(zero_copy_only=False)
+            vals = np.where(present, pc.fill_null(raw, 0).to_numpy(zero_copy_only=False) - local_c, _NO_VALUE)
+            local_x = pd.Series(vals).groupby(seg).cummax().to_numpy()
+            if same_group:
+                first = seg == 1
+                local_x[first] = np.maximum(local_x[first], carry_x)
+            carry_key = tuple(batch.column(g)[n - 1].as_py() for g in groups)
+            carry_c, carry_x = local_c[-1], local_x[-1]
+            out = batch.append_column(c_out, pa.array(local_c, type=pa.int64()))
+            yield out.append_column(x_out, pa.array(local_x, type=pa.int64(), mask=local_x == _NO_VALUE))
+
+    return run
+
+
+def running_count_and_max(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    count: str,
+    value: str,
+    c_out: str,
+    x_out: str,
+    partition_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add two running aggregates in one sorted pass, within each ``partition_by`` group in
+    ``order_by`` order: ``c_out`` = the sum of ``count`` (a non-negative integer, NULL as 0) up to
+    and including this row, and ``x_out`` = the largest ``value - c_out`` over rows so far whose
+    ``value`` is not NULL (NULL before the first such row).
+
+    This is what a counter that is bumped by some rows and raised by others
+    needs: its value after row i is ``c_i + max(start, x_i)``. Within one range
+    partition a group's count offset is a constant, so each partition works
+    locally and a small table of per (partition, group) totals and maxima
+    carries both aggregates across partitions.
+    """
+    groups = list(partition_by or [])
+    order = [F.col(g).asc_nulls_last() for g in groups] + _order_cols(order_by)
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    sorted_rows = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    )
+    schema = T.StructType(
+        sorted_rows.schema.fields + [T.StructField("_lc", T.LongType()), T.StructField("_lx", T.LongType())]
+    )
+    checkpoint_root(spark)
+    local = sorted_rows.mapInArrow(_local_count_and_max(count, value, "_lc", "_lx", groups), schema).checkpoint(
+        eager=True
+    )
+    per_part = local.groupBy("_part", *groups).agg(
+        F.max("_lc").alias("_tot"), F.max(F.when(F.col(value).isNotNull(), F.col("_lx"))).alias("_px")
+    )
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    with_offset = per_part.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)))
+    carries = with_offset.select(
+        F.col("_part").alias("_cpart"),
+        *[F.col(g).alias(f"_c_{g}") for g in groups],
+        "_off",
+        F.max(F.col("_px") - F.col("_off")).over(earlier).alias("_carry"),
+    )
+    cond = [F.col("_part") == F.col("_cpart")] + [F.col(g).eqNullSafe(F.col(f"_c_{g}")) for g in groups]
+    joined = local.join(carries, cond, "left")
+    c = F.col("_lc") + F.coalesce(F.col("_off"), F.lit(0))
+    x = F.greatest(F.col("_lx") - F.coalesce(F.col("_off"), F.lit(0)), F.col("_carry"))
+    return joined.select(
+        *[F.col(f"`{col}`") for col in df.columns], c.cast("long").alias(c_out), x.cast("long").alias(x_out)
+    )
+
+
 def in_list_order(df: DataFrame, sort: str = "taxon_sort", key: str = "taxon_id") -> DataFrame:
     """Sort by list position with NULL positions last (Spark's default puts NULL first)."""
     return df.orderBy(*list_order(sort, key))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import os
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from refcurate.functions import clean_name, half_up_percent, strip_white
 from refcurate.operators.clean import keep_first, normalize_requests, sanitize_header, update_from
-from refcurate.operators.edits import allocate_ids
+from refcurate.operators.edits import allocate_ids, normalized_adds
 from refcurate.operators.flags import derive_row_flags, refresh_flags
 from refcurate.operators.matching import cascade_match, flag_by_fallback, key_diff, match_rollup
-from refcurate.operators.ordering import running_max, running_sum, with_position
+from refcurate.operators.ordering import running_count_and_max, running_max, running_sum, with_position
 from refcurate.operators.reconcile import changelog, drift_flags, reconcile_codes, row_diff, split_compound_code
 from refcurate.operators.summary import class_by_level, next_id
+from refcurate.session import read_table
 
 TAXA_DDL = (
     "taxon_id string, taxon_sort long, is_ultrataxon smallint, taxon_level string, sp_id long, taxon_name string, "
@@ -88,6 +92,33 @@ def test_allocate_ids_documented_example_and_full_range(spark):
     assert got[(3, 2)] == (None, "x1", "range_full")
 
 
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
+def test_allocate_ids_match_a_step_by_step_counter_on_whole_tables(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    taxa = read_table(spark, folder, "taxa")
+    normalized = normalized_adds(read_table(spark, folder, "requests"))
+    lo, hi = 5001, 7999
+    existing = [r.sp_id for r in taxa.select("sp_id").collect() if r.sp_id is not None and lo <= r.sp_id <= hi]
+    base = max(existing) if existing else lo - 1
+    rows = normalized.select("batch_id", "seq", "sp_id", "taxon_id", "is_ultrataxon").collect()
+    expected = {}
+    for batch in {r.batch_id for r in rows}:
+        top = base
+        for r in sorted((r for r in rows if r.batch_id == batch), key=lambda r: r.seq):
+            sp, full = r.sp_id, False
+            if sp is None:
+                top += 1
+                sp, full = (top, False) if top <= hi else (None, True)
+            elif lo <= sp <= hi:
+                top = max(top, sp)
+            tid = r.taxon_id if r.taxon_id is not None else (f"u{sp}" if r.is_ultrataxon == 1 else None)
+            error = "range_full" if full else ("id_required" if tid is None else None)
+            expected[(r.batch_id, r.seq)] = (sp, tid, error)
+    got = {(r.batch_id, r.seq): (r.sp_id, r.taxon_id, r.error) for r in allocate_ids(normalized, taxa, lo, hi).collect()}
+    assert len(got) == len(rows)
+    assert got == expected
+
+
 def test_derived_flags_follow_the_rules(spark):
     rows = [
         ("1", 1, None, "sp", 1, "A", "Aa bb", "Endemic", None),
@@ -288,6 +319,27 @@ def test_running_max_spans_partitions_and_groups(spark):
             assert got[(g, i)] == best
 
 
+def test_running_count_and_max_match_a_step_by_step_counter(spark):
+    rng = random.Random(5)
+    rows = []
+    for g in (1, 2, None):
+        for i in range(150 if g == 1 else 40):
+            auto = rng.random() < 0.6
+            rows.append((g, i, 1 if auto else 0, None if auto or rng.random() < 0.3 else rng.randint(0, 400)))
+    df = spark.createDataFrame(rows, "g int, i int, a int, v long").repartition(9)
+    got = {
+        (r.g, r.i): (r.c, r.x)
+        for r in running_count_and_max(df, ["i"], "a", "v", "c", "x", partition_by=["g"]).collect()
+    }
+    for g in (1, 2, None):
+        c, x = 0, None
+        for _, i, a, v in (r for r in rows if r[0] == g):
+            c += a
+            if v is not None:
+                x = v - c if x is None else max(x, v - c)
+            assert got[(g, i)] == (c, x)
+
+
 def test_dense_ids_number_copies_consecutively_across_chunks(spark):
     from refcurate.operators.ordering import dense_ids
 
