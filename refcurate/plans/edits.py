@@ -53,14 +53,19 @@ def delete_taxa(spark: SparkSession, folder: str) -> DataFrame:
     """Delete batches of taxa all-or-nothing, close the gaps, refresh flags and write a new snapshot."""
     taxa = read_table(spark, folder, "taxa")
     checked = edits.delete_batches(taxa, edits.delete_requests(read_table(spark, folder, "requests")))
-    report = checked.groupBy("batch_id").agg(
+    # One summary row for the log, however many batches there are; the per-request reasons stay in ``checked``.
+    per_batch = checked.groupBy("batch_id").agg(
         F.first("committed").alias("committed"),
-        F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("reason") == "unknown_id").alias("unknown_ids"),
         F.count_if(F.col("reason") == "no_position").alias("unplaced_ids"),
     )
-    for row in report.orderBy("batch_id").collect():
-        log.info("delete batch %s: %s", row.batch_id, "committed" if row.committed else f"rejected {row.asDict()}")
+    summary = per_batch.agg(
+        F.count_if("committed").alias("committed"),
+        F.count_if(~F.col("committed")).alias("rejected"),
+        F.sum("unknown_ids").alias("unknown_ids"),
+        F.sum("unplaced_ids").alias("unplaced_ids"),
+    ).first()
+    log.info("delete batches: %s", summary.asDict() if summary else {})
     after = edits.delete_and_close(taxa, checked)
     # The input list stores no flags, so they are derived for the whole new list (one join);
     # a list that stores them would use refresh_flags and touch only the affected species.
