@@ -86,8 +86,9 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
     """
     taxa = read_table(spark, folder, "taxa")
     normalized = edits.normalized_adds(read_table(spark, folder, "requests"))
-    checked = edits.validate_requests(normalized, taxa)
-    allocated = edits.allocate_ids(normalized, taxa).select("batch_id", "seq", "sp_id", "taxon_id")
+    full_allocation = edits.allocate_ids(normalized, taxa)
+    checked = edits.validate_requests(normalized, taxa, allocated=full_allocation)
+    allocated = full_allocation.select("batch_id", "seq", "sp_id", "taxon_id")
     fields = normalized.drop("sp_id", "taxon_id", "errors").join(allocated, ["batch_id", "seq"])
     ok = fields.join(checked.filter("batch_valid").select("batch_id", "seq"), ["batch_id", "seq"], "left_semi")
     adds = ok.withColumnRenamed("taxon_sort_target", "target")
