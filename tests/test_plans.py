@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from refcurate.operators.flags import derive_row_flags
 from refcurate.plans import matching, quality, reconciliation, release, reports
+from refcurate.session import read_table
 from tests.test_queries import CASES
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
@@ -44,3 +46,9 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters" in plan
     plan = _plan(matching.purge_unrecognised(spark, small_dir))
     assert any("PushedFilters" in line and "recognised" in line for line in plan.splitlines())
+
+
+def test_flag_join_does_not_shuffle_the_list(spark, small_dir):
+    plan = _plan(derive_row_flags(read_table(spark, small_dir, "taxa")))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(sp_id" not in plan
