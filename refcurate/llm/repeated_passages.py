@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from refcurate.llm.common import store, text_blocks
 from refcurate.llm.words import SpanHasher
-from refcurate.operators.lookup import bounded_broadcast
 from refcurate.session import read_table
 
 #: A string of this many bytes that also starts earlier is a repeat.
@@ -54,24 +53,25 @@ class SuffixFamily:
         return seen
 
 
-def least_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def least_hashes(hashed: SpanHasher, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each string of ``LENGTH`` bytes, the least hash of the runs of ``GRAM`` bytes in it, and that of its first."""
-    starts = np.arange(len(data) - GRAM + 1)
-    least = hashes = SpanHasher(data)(starts, starts + GRAM)
+    starts = np.arange(size - GRAM + 1)
+    least = hashes = hashed(starts, starts + GRAM)
     width, wanted = 1, LENGTH - GRAM + 1
     while 2 * width <= wanted:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    return np.minimum(least[: len(data) - LENGTH + 1], least[wanted - width :]), hashes[: len(data) - LENGTH + 1]
+    return np.minimum(least[: size - LENGTH + 1], least[wanted - width :]), hashes[: size - LENGTH + 1]
 
 
 def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring strings whose least hash stands at the same place: ``key, doc_id, place``."""
+    """Runs of neighbouring strings whose least hash stands at the same place: ``key, piece, doc_id, place``."""
     for batch in batches:
         for row, data, offsets in text_blocks(batch["text"]):
             if len(data) < LENGTH:
                 continue
-            least, own = least_hashes(data)
+            hashed = SpanHasher(data)
+            least, own = least_hashes(hashed, len(data))
             text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
             whole = np.arange(len(least)) + LENGTH <= offsets[text + 1]
             begins = whole.copy()
@@ -81,34 +81,23 @@ def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = text[starts]
             names = batch["doc_id"].slice(row, len(offsets) - 1).take(pa.array(owner))
             where = (starts - offsets[owner]) * PACK + (ends - starts)
-            yield pa.record_batch([pa.array(least[starts].view(np.int64)), names, pa.array(where)], ["key", "doc_id", "place"])
-
-
-PIECES = "key long, doc_id long, start long, n long, piece binary"
+            piece = hashed(starts, ends + LENGTH - 1).view(np.int64)
+            yield pa.record_batch([pa.array(least[starts].view(np.int64)), pa.array(piece), names, pa.array(where)], ["key", "piece", "doc_id", "place"])
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes at each place. A piece equal to that of an earlier document in the batch is a repeat at once: no bytes."""
-    kinds = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int64()), ("piece", pa.binary())])
+    """The bytes at each place of a document: ``key, doc_id, start, bytes``."""
+    kinds = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
     for batch in batches:
-        batch = batch.take(pc.sort_indices(batch["doc_id"]))
-        first: dict[bytes, tuple[int, int]] = {}
-        rows: tuple[list, ...] = ([], [], [], [], [])
         for name, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "found")), strict=True):
-            data = text.encode()
-            for place, key in sorted((x["place"], x["key"]) for x in found):
-                start, n = divmod(place, PACK)
-                piece = data[start : start + n + LENGTH - 1]
-                holder = first.setdefault(piece, (name, start))
-                for column, value in zip(rows, (key, name, start, n, piece if holder == (name, start) else None), strict=True):
-                    column.append(value)
-            if len(rows[0]) > 100_000:
-                yield pa.record_batch([pa.array(c, k.type) for c, k in zip(rows, kinds, strict=True)], schema=kinds)
-                rows = ([], [], [], [], [])
-        yield pa.record_batch([pa.array(c, k.type) for c, k in zip(rows, kinds, strict=True)], schema=kinds)
-
-
-def find_repeats(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+            data, rows = text.encode(), []
+            for x in found:
+                start, n = divmod(x["place"], PACK)
+                rows.append((x["key"], name, start, data[start : start + n + LENGTH - 1]))
+            yield pa.record_batch([pa.array(c, k.type) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
+
+
+def find_repeats(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Spans of strings that occurred before, among pieces in text order: ``doc_id, start, n``."""
     family, last = SuffixFamily(), None
     for batch in batches:
@@ -116,7 +105,7 @@ def find_repeats(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iter
         fresh = [p != q for p, q in zip(zip(names, begins, strict=True), [last, *zip(names, begins, strict=True)], strict=False)]
         last = (names[-1], begins[-1]) if names else last
         batch = batch.filter(pa.array(fresh, pa.bool_()))  # repeated rows of a document
-        for row, data, offsets in text_blocks(batch["piece"].cast(pa.large_binary()), most):
+        for row, data, offsets in text_blocks(batch["bytes"], most):
             counts = np.diff(offsets) - LENGTH + 1
             own = np.repeat(np.arange(len(counts)), counts)
             inner = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -131,50 +120,76 @@ def find_repeats(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iter
             yield pa.record_batch([part["doc_id"], pc.add(part["start"], pa.array(inner[a])), pa.array(b - a + 1)], ["doc_id", "start", "n"])
 
 
+def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join spans of repeated strings that touch, and give the bytes they cover: ``doc_id, spans`` of ``start, end``."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for batch in batches:
+        merged = []
+        for spans in batch["spans"].to_pylist():
+            own: list[dict] = []
+            for start, end in sorted((s["start"], s["start"] + s["n"] + LENGTH - 1) for s in spans):
+                if own and start <= own[-1]["end"]:
+                    own[-1]["end"] = max(end, own[-1]["end"])
+                else:
+                    own.append({"start": start, "end": end})
+            merged.append(own)
+        yield pa.record_batch([batch["doc_id"], pa.array(merged, kind)], ["doc_id", "spans"])
+
+
 def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the bytes in its spans."""
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+    kinds = pa.schema([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
     for batch in batches:
         rows = []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-            data, kept, end, n_spans = text.encode(), [], 0, 0
-            for start, n in sorted((s["start"], s["n"]) for s in spans or ()):
-                if start > end or not n_spans:
-                    kept.append(data[end:start])
-                    n_spans += 1
-                    end = start
-                end = max(end, start + n + LENGTH - 1)
-            kept.append(data[end:])
-            rest = b"".join(kept)
-            rows.append((len(data), len(data) - len(rest), n_spans, rest))
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)] if rows else []
-        if columns:
-            yield pa.record_batch([batch["doc_id"], *columns], names)
-
-
-def remove_repeated_passages(docs: DataFrame, piece_bytes: int = 8 << 20) -> DataFrame:
+            data, spans = text.encode(), spans or []
+            ends = [0, *(s["end"] for s in spans)]
+            rest = b"".join(data[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(data)], strict=True))
+            rows.append((len(data), len(data) - len(rest), len(spans), rest))
+        if rows:
+            columns = [pa.array(c, k.type) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", *kinds.names])
+
+
+def broadcast_if_small(lists: DataFrame, column: str, most: int = 1_000_000) -> DataFrame:
+    """Mark a stored table for broadcast if its rows and the elements of its lists are at most ``most`` together."""
+    size = lists.agg(F.sum(F.size(column) + 1)).first()[0] or 0
+    return F.broadcast(lists) if size <= most else lists
+
+
+def remove_repeated_passages(docs: DataFrame, piece_bytes: int = 2 << 20) -> DataFrame:
     """Remove every byte that lies in a string of ``LENGTH`` bytes which also starts earlier.
 
     Earlier is a smaller ``doc_id``, or an earlier start in the same document. ``docs`` has ``doc_id, text``; NULL is
     empty, rows that repeat a document are judged as one, other columns are ignored. Returns ``doc_id, n_bytes,
     n_removed, n_spans`` (removed runs) and ``kept``, the remaining bytes.
 
-    Equal strings share their least run hash. So only places whose hash occurs twice are compared at all, and those of
-    one hash meet in one task, where the family of suffix arrays finds the strings that came before. Copies within
-    a batch of documents are settled before, so a passage in a third of all documents sends few copies to its task.
+    Equal strings share their least run hash. So each text is cut into pieces whose strings share it, and only pieces
+    with the same hash can hold equal strings. A piece that equals an earlier one is a repeat as a whole, however many
+    copies there are. What differs in part, as at the ends of a passage, meets in one task per hash, where the family
+    of suffix arrays finds the strings that came before.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.mapInArrow(places, "key long, doc_id long, place long")
-    found = found.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
-    found = found.groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("found"))
-    pieces = store(texts.join(found, "doc_id").mapInArrow(cut_pieces, PIECES), "repeated-pieces")
-    size = pieces.agg(F.sum(F.length("piece"))).first()[0] or 0
-    ordered = pieces.filter("piece is not null").repartition(max(1, -(-size // piece_bytes)), "key").sortWithinPartitions("doc_id", "start")
-    spans = ordered.mapInArrow(find_repeats, "doc_id long, start long, n long")
-    spans = spans.union(pieces.filter("piece is null").select("doc_id", "start", "n"))
-    spans = store(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans")), "repeated-spans")
+    found = texts.mapInArrow(places, "key long, piece long, doc_id long, place long")
+    same = Window.partitionBy("key", "piece").orderBy("doc_id", "place")
+    found = found.withColumn("copied", F.struct("doc_id", "place") != F.first(F.struct("doc_id", "place")).over(same))
+    found = found.withColumn("lead", (F.row_number().over(same) == 1).cast("int")).withColumn("variants", F.sum("lead").over(Window.partitionBy("key")))
+    found = store(
+        found.filter("copied or (lead = 1 and variants > 1)").select("doc_id", "place", F.when(~F.col("copied"), F.col("key")).alias("key")),
+        "repeated-places",
+    )
+    apart = store(found.filter("key is not null").groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("found")), "pieces-apart")
+    pieces = store(
+        texts.join(broadcast_if_small(apart, "found"), "doc_id").mapInArrow(cut_pieces, "key long, doc_id long, start long, bytes binary"), "pieces"
+    )
+    size = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    ordered = pieces.repartition(max(1, -(-size // piece_bytes)), "key").sortWithinPartitions("doc_id", "start")
+    copied = found.filter("key is null").select("doc_id", F.floor(F.col("place") / PACK).alias("start"), (F.col("place") % PACK).alias("n"))
+    spans = ordered.mapInArrow(find_repeats, "doc_id long, start long, n long").union(copied)
+    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    spans = store(spans.mapInArrow(merge_spans, "doc_id long, spans array<struct<start long, end long>>"), "repeated-spans")
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(bounded_broadcast(spans), "doc_id", "left").mapInArrow(remove_spans, columns)
+    return texts.join(broadcast_if_small(spans, "spans"), "doc_id", "left").mapInArrow(remove_spans, columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
