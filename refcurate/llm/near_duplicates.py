@@ -27,7 +27,7 @@ _SEEDS = np.random.default_rng(5).integers(0, 1 << 64, (SKETCHES, 2), np.uint64)
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Occurrence-labelled hashes of all five-word runs of a block, where each text's begin, and a hash of each text.
 
-    A text of fewer words has one run, the whole text. Case and white space don't count.
+    A text of fewer words has one run, the whole text. The case of ASCII letters and white space don't count.
     """
     data = _LOWER[data]
     words = Words.of(data, offsets)
@@ -141,58 +141,52 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_classes(docs: DataFrame, leader_rounds: int = 3) -> DataFrame:
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``content`` and ``other`` once, as ``left, right``."""
+    return pairs.select(F.least("content", "other").alias("left"), F.greatest("content", "other").alias("right")).distinct()
+
+
+def near_duplicate_classes(docs: DataFrame, small_group: int = 16) -> DataFrame:
     """Put every document into a class of near duplicates: ``doc_id, class_id``, the least ``doc_id`` of the class.
 
     Two texts are near duplicates if at least ``SIMILARITY`` of their five-word runs are shared in the same order.
     A class holds all that are linked by such pairs. ``docs`` has ``doc_id, text``; texts with the same words are one
     from the start, NULL and empty texts are equal, repeated rows appear once each, other columns are ignored.
 
-    Texts that share a sketch form a group. To spare all pairs of a large group, each text is first compared with one
-    leader per group, then those still apart from it with other leaders. What is apart after ``leader_rounds`` is
-    compared with every member of its groups that belongs to another class, so no link between classes is missed.
+    Texts that share a sketch form a group. In groups of up to ``small_group`` texts all pairs are compared. Larger ones,
+    where that would grow with the square of their size, are compared in rounds: each text with one leader per group,
+    then those that are still in another class with another leader, until a round links nothing new.
     """
     sketched = store(docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, content long, sketches array<long>"), "sketches")
     texts = sketched.groupBy("content").agg(F.first("sketches").alias("sketches"))
-    places = texts.select("content", F.explode("sketches").alias("group"))
-    shared = places.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group")
-    members = store(places.join(shared, "group").distinct(), "sketch-groups")
+    placed = texts.select("content", F.explode(F.array_distinct("sketches")).alias("group"))
+    sizes = placed.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1")
+    members = store(placed.join(sizes, "group"), "sketch-groups")
 
-    wanted = bounded_broadcast(
-        store(sketched.join(members.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id")), "aligned-texts").select("doc_id")
-    )
+    aligned = sketched.join(members.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    wanted = bounded_broadcast(store(aligned.select("doc_id"), "aligned-texts"))
     runs = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text").mapInArrow(sequences, "content long, runs binary")
     runs = store(runs.dropDuplicates(["content"]), "word-runs")
 
-    tried = links = classes = None
-    for round_ in range(leader_rounds + 1):
-        known = members.withColumn("class", F.col("content"))
-        if classes is not None:
-            known = members.join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
-        turn = F.xxhash64("content", F.lit(round_))
-        leaders = known.groupBy("group").agg(F.min_by(F.struct("content", "class"), turn).alias("leader"))
-        pairs = known.join(leaders, "group").filter("class != leader.class").select("content", F.col("leader.content").alias("other"), "group")
-        if round_ == leader_rounds:
-            others = known.select("group", F.col("content").alias("other"), F.col("class").alias("other_class"))
-            apart = pairs.select("group", "content").join(known, ["group", "content"])
-            pairs = apart.join(others, "group").filter("class != other_class").select("content", "other")
-        pairs = pairs.select(F.least("content", "other").alias("left"), F.greatest("content", "other").alias("right")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["left", "right"], "left_anti")
-        pairs = store(pairs, "candidate-pairs")
-        if pairs.isEmpty():
-            continue
-        tried = pairs if tried is None else tried.union(pairs)
+    def similar(pairs: DataFrame) -> DataFrame:
         both = pairs.join(runs.toDF("left", "left_runs"), "left").join(runs.toDF("right", "right_runs"), "right")
-        found = store(both.mapInArrow(align, "left long, right long"), "similar-pairs")
-        links = found if links is None else links.union(found)
+        return store(both.mapInArrow(align, "left long, right long"), "similar-pairs")
+
+    small = members.filter(F.col("n") <= small_group)
+    others = small.select("group", F.col("content").alias("other"))
+    links = similar(ordered_pairs(small.join(others, "group").filter("content < other")))
+    classes, large, round_ = connected(links), members.filter(F.col("n") > small_group), 0
+    while not large.isEmpty():
+        known = large.join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
+        leader = F.min_by(F.struct("content", "class"), F.xxhash64("content", F.lit(round_)))
+        pairs = known.join(known.groupBy("group").agg(leader.alias("leader")), "group").filter("class != leader.class")
+        found = similar(ordered_pairs(pairs.select("content", F.col("leader.content").alias("other"))))
+        if found.isEmpty():
+            break
+        links, round_ = links.union(found), round_ + 1
         classes = connected(links)
 
-    if classes is not None:
-        sketched = sketched.join(classes, "content", "left")
-        sketched = sketched.withColumn("class", F.coalesce("class", "content"))
-    else:
-        sketched = sketched.withColumn("class", F.col("content"))
+    sketched = sketched.join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
     named = sketched.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return sketched.join(named, "class").select("doc_id", "class_id")
 
