@@ -6,7 +6,7 @@ generation: no Python runs per row.
 
 from refcurate.functions.text import (
     blank_to_null,
-    camel_case,
+    release_header,
     clean_name,
     csv_field,
     int_or_null,
@@ -30,7 +30,7 @@ from refcurate.functions.values import (
 
 __all__ = [
     "blank_to_null",
-    "camel_case",
+    "release_header",
     "clean_name",
     "csv_field",
     "decode",

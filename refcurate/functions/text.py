@@ -73,12 +73,14 @@ def word_count(c: Column | str) -> Column:
     return F.size(F.split(_col(c), " "))
 
 
-def camel_case(name: str) -> str:
-    """Column name to a camelCase header: split on non-alphanumerics, capitalise later parts."""
-    parts = [p for p in re.split(r"[^A-Za-z0-9]+", name) if p]
-    if not parts:
-        return ""
-    return parts[0].lower() + "".join(p[:1].upper() + p[1:] for p in parts[1:])
+def release_header(column: str) -> str:
+    """Column name as a release header: ``aust_rli_1990`` gives ``austRli1990``.
+
+    Letters and digits up to the first separator turn small; each run of separators goes and the next letter is a capital.
+    """
+    header = re.sub("^[^A-Za-z0-9]+", "", column)
+    header = re.sub("^[A-Za-z0-9]+", lambda start: start[0].lower(), header)
+    return re.sub("[^A-Za-z0-9]+(.?)", lambda gap: gap[1].upper(), header)
 
 
 def csv_field(c: Column | str, data_type: T.DataType) -> Column:

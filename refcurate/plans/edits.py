@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from refcurate.operators import edits
 from refcurate.operators.flags import derive_row_flags
-from refcurate.session import read_table, scratch_dir
+from refcurate.session import checkpoint_root, read_table, scratch_dir
 from refcurate.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -53,19 +53,12 @@ def delete_taxa(spark: SparkSession, folder: str) -> DataFrame:
     """Delete batches of taxa all-or-nothing, close the gaps, refresh flags and write a new snapshot."""
     taxa = read_table(spark, folder, "taxa")
     checked = edits.delete_batches(taxa, edits.delete_requests(read_table(spark, folder, "requests")))
-    # One summary row for the log, however many batches there are; the per-request reasons stay in ``checked``.
-    per_batch = checked.groupBy("batch_id").agg(
-        F.first("committed").alias("committed"),
-        F.count_if(F.col("reason") == "unknown_id").alias("unknown_ids"),
-        F.count_if(F.col("reason") == "no_position").alias("unplaced_ids"),
-    )
-    summary = per_batch.agg(
-        F.count_if("committed").alias("committed"),
-        F.count_if(~F.col("committed")).alias("rejected"),
-        F.sum("unknown_ids").alias("unknown_ids"),
-        F.sum("unplaced_ids").alias("unplaced_ids"),
-    ).first()
-    log.info("delete batches: %s", summary.asDict() if summary else {})
+    checkpoint_root(spark)
+    checked = checked.checkpoint()
+    report = f"{scratch_dir(spark, 'delete-report')}/requests"
+    checked.write.parquet(report)
+    batches = checked.groupBy("committed").agg(F.count_distinct("batch_id").alias("n")).collect()
+    log.info("delete batches %s; every request with its decision and reason is in %s", {r.committed: r.n for r in batches}, report)
     after = edits.delete_and_close(taxa, checked)
     # The input list stores no flags, so they are derived for the whole new list (one join);
     # a list that stores them would use refresh_flags and touch only the affected species.
@@ -81,16 +74,19 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
     renumbering, refresh flags, then commit a new snapshot (or stop at a dry run).
 
     Each batch is validated against the list before the run; the valid batches
-    are then applied in batch order. Returns one row per request with its
+    get their ids together and are applied in batch order. A batch that uses an id
+    of an earlier valid batch is rejected (``id_in_other_batch``). Returns one row per request with its
     assigned ids, final position (NULL when not applied) and status.
     """
     taxa = read_table(spark, folder, "taxa")
     normalized = edits.normalized_adds(read_table(spark, folder, "requests"))
-    full_allocation = edits.allocate_ids(normalized, taxa)
-    checked = edits.validate_requests(normalized, taxa, allocated=full_allocation)
-    allocated = full_allocation.select("batch_id", "seq", "sp_id", "taxon_id")
-    fields = normalized.drop("sp_id", "taxon_id", "errors").join(allocated, ["batch_id", "seq"])
-    ok = fields.join(checked.filter("batch_valid").select("batch_id", "seq"), ["batch_id", "seq"], "left_semi")
+    checked = edits.validate_requests(normalized, taxa)
+    checkpoint_root(spark)
+    checked = checked.checkpoint()
+    valid = normalized.join(checked.filter("batch_valid").select("batch_id", "seq"), ["batch_id", "seq"], "left_semi")
+    allocated = edits.allocate_ids(valid, taxa, across_batches=True)
+    sharing = edits.batches_sharing_ids(allocated, taxa).checkpoint()
+    ok = allocated.join(sharing, "batch_id", "left_anti").drop("errors", "error")
     adds = ok.withColumnRenamed("taxon_sort_target", "target")
     moved, placed = edits.insert_after(taxa, adds.select("batch_id", "seq", "target", "taxon_id"))
     new_rows = adds.join(placed.select("batch_id", "seq", "taxon_sort"), ["batch_id", "seq"]).select(
@@ -109,7 +105,10 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
     )
     new_list = derive_row_flags(after)
     report = (
-        checked.join(allocated, ["batch_id", "seq"], "left")
+        checked.join(sharing.withColumn("_shares_id", F.lit(True)), "batch_id", "left")
+        .withColumn("errors", F.when(F.col("_shares_id"), F.array(F.lit("id_in_other_batch"))).otherwise(F.col("errors")))
+        .withColumn("batch_valid", F.col("batch_valid") & F.col("_shares_id").isNull())
+        .join(allocated.select("batch_id", "seq", "sp_id", "taxon_id"), ["batch_id", "seq"], "left")
         .join(placed.select("batch_id", "seq", "taxon_sort"), ["batch_id", "seq"], "left")
         .withColumn("committed", F.col("batch_valid") & F.lit(not dry_run))
     )

@@ -249,7 +249,7 @@ LEFT JOIN a ON a.sci = t.taxon_scientific_name
 def find_unmatched_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned taxon ids found only in the master list or only in the authority list.
 
-    Also reports the five counts, warns about repeated ids with differing rows,
+    Also reports the five counts, writes all repeated ids with differing rows, warns of their number,
     writes each side's unmatched full rows as CSV and logs the first 20
     unmatched ids per side.
     """
@@ -258,11 +258,12 @@ def find_unmatched_ids(spark: SparkSession, folder: str) -> DataFrame:
     diff = matching.key_diff(taxa, authority, "taxon_id")
     counts = matching.key_diff_counts(taxa, authority, "taxon_id").first()
     log.info("id comparison: %s", counts.asDict())
-    for side, df in (("left", taxa), ("right", authority)):
-        conflicts = matching.conflicting_repeats(df, "taxon_id")
-        for row in conflicts.limit(20).collect():
-            log.warning("%s list: id %r repeated with differing rows (%d rows)", side, row.taxon_id, row.n)
     out = scratch_dir(spark, "unmatched-ids")
+    for side, df in (("left", taxa), ("right", authority)):
+        write_csv(matching.conflicting_repeats(df, "taxon_id"), f"{out}/{side}_repeated")
+        n = spark.read.option("header", True).csv(f"{out}/{side}_repeated").count()
+        if n:
+            log.warning("%s list: %d ids repeated with differing rows, all listed in %s/%s_repeated", side, n, out, side)
     for side, df in (("left_only", taxa), ("right_only", authority)):
         ids = diff.filter(F.col("side") == side).select(F.col("taxon_id").alias("_id"))
         rows = matching.normalize_key(df, "taxon_id", "_id").join(ids, "_id", "left_semi").drop("_id")

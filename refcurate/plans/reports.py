@@ -29,9 +29,7 @@ def change_class_report(spark: SparkSession, folder: str) -> DataFrame:
     write_csv(summary.change_totals(taxa), f"{out}/totals")
     write_csv(summary.class_frequency(taxa, classes), f"{out}/frequency")
     write_csv(by_level, f"{out}/by_level")
-    return spark.read.option("header", True).schema(
-        "taxon_level string, class_id string, n_change_class long, n_change_class_avilist long"
-    ).csv(f"{out}/by_level")
+    return by_level
 
 
 CHANGE_CLASS_REPORT_SQL = """

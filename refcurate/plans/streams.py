@@ -11,7 +11,7 @@ from refcurate.streaming.reviews import run_review_stream
 def upsert_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Read the reviews table as a stream and keep the current review per reviewer and taxon."""
     work = scratch_dir(spark, "current-reviews")
-    store = run_review_stream(spark, folder, f"{work}/table", f"{work}/checkpoint", glob="reviews.parquet")
+    store = run_review_stream(spark, f"{folder}/reviews.parquet", f"{work}/table", f"{work}/checkpoint")
     return store.read_current()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refcurate.functions.text import blank_to_null
-from refcurate.operators.clean import first_of_repeated, normalize_header, sanitize_header
+from refcurate.operators.clean import column_names, first_of_repeated, normalize_header
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def import_feed(spark: SparkSession, path: str, multi_line: bool = True) -> Impo
     raw_header = (
         spark.read.option("header", False).option("multiLine", multi_line).option("escape", '"').csv(path).first()
     )
-    names = [sanitize_header(h or "") for h in raw_header]
+    names = column_names(raw_header)
     keep, repeated = first_of_repeated(names)
     if repeated:
         log.warning("repeated headers, keeping the first of each: %s", sorted(set(repeated)))

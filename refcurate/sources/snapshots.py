@@ -12,6 +12,7 @@ need a table format with optimistic commits.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import logging
 from dataclasses import dataclass
 
@@ -84,7 +85,8 @@ class SnapshotStore:
         if any(e.label == label for e in entries):
             raise SnapshotError(f"label {label!r} is already used in {self.root}")
         seq = (entries[-1].seq + 1) if entries else 1
-        path = f"{self.root}/v{seq:06d}-{label}"
+        # A name of its own for every attempt: what a failed one left behind is in nobody's way.
+        path = f"{self.root}/v{seq:06d}-{label}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         n = written.count()

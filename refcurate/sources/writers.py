@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refcurate.functions.text import camel_case, csv_field, sql_literal
+from refcurate.functions.text import csv_field, release_header, sql_literal
 
 
 def release_csv_header(columns: Sequence[str]) -> str:
     """The header record: camelCase names, each in double quotes."""
-    return ",".join(f'"{camel_case(c)}"' for c in columns)
+    return ",".join(f'"{release_header(c)}"' for c in columns)
 
 
 def release_csv_records(df: DataFrame, pos: str = "pos") -> DataFrame:

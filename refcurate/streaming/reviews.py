@@ -41,6 +41,8 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
 def upsert(store: SnapshotStore, changed: DataFrame, label: str) -> None:
     """Replace the rows of the changed keys (full values) in the store's current version."""
     if label in store.labels():
+        # Applied before a restart. The batch is still read to its end, as Spark commits its state only then.
+        changed.write.format("noop").mode("overwrite").save()
         return
     changed = changed.select(*REVIEW_COLUMNS, "n_updates")
     if store.current() is None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refcurate.functions import clean_name, half_up_percent, strip_white
-from refcurate.operators.clean import keep_first, normalize_requests, sanitize_header, update_from
+from refcurate.operators.clean import column_names, keep_first, normalize_requests, update_from
 from refcurate.operators.edits import allocate_ids, normalized_adds
 from refcurate.operators.flags import derive_row_flags, refresh_flags
 from refcurate.operators.matching import cascade_match, flag_by_fallback, key_diff, match_rollup
@@ -52,10 +52,10 @@ def test_half_up_percent_rounds_ties_up_from_the_exact_ratio(spark):
     assert got == [6.3, 98.2, 100.0, 0.0, 33.3]
 
 
-def test_sanitize_header_rules():
-    assert sanitize_header("Taxon Name") == "taxon_name"
-    assert sanitize_header("Unnamed: 18") == "extra_unnamed__18"
-    assert sanitize_header("2020 status") == "col_2020_status"
+def test_column_names():
+    assert column_names(["Taxon Name"]) == ["taxon_name"]
+    assert column_names(["Unnamed: 18"]) == ["extra_unnamed__18"]
+    assert column_names(["2020 status"]) == ["col_2020_status"]
 
 
 def test_normalize_requests_casts_and_reports_failures(spark):
