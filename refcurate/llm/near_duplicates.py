@@ -17,8 +17,11 @@ from refcurate.session import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Sketches of a document, and minima in each. Two texts of similarity s share one with 1 - (1 - s**2)**8 or more.
-SKETCHES, MINIMA = 8, 2
+#: Sketches of a document, and minima in each. Long texts of similarity s share one with probability 1 - (1 - s**4)**24:
+#: 0.999997 at 0.8, 0.18 at 0.3. The least favourable short texts, of four and five runs, share one with 0.995.
+SKETCHES, MINIMA = 24, 4
+#: Runs in a block of texts that one task compares with another block; a text counts as 128 runs or more.
+BLOCK = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 64, (SKETCHES, 2), np.uint64) | np.uint64(1)
@@ -53,18 +56,23 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def order_sketches(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each text and sketch, one hash of its ``MINIMA`` least runs in the order of the text."""
+    """For each text and sketch, one hash of its ``MINIMA`` least runs in the order of the text.
+
+    A text with fewer runs counts its largest one again.
+    """
     counts, n = np.diff(first), len(first) - 1
+    owner = np.repeat(np.arange(n), counts)
+    # About 16 runs of a text lie below its limit; where fewer than needed do, all of them are sorted.
+    limit = np.repeat((np.minimum(1.0, 16 / counts) * (2.0**64 - 2.0**12)).astype(np.uint64), counts)
     sketches = np.empty((n, SKETCHES), np.uint64)
-    top = np.uint64(0xFFFFFFFFFFFFFFFF)
     for k, (add, times) in enumerate(_SEEDS):
         values = (keys ^ add) * times
-        places = np.empty((n, MINIMA), np.int64)
-        for m in range(MINIMA):
-            least = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, first[:-1]), counts))
-            owner = np.searchsorted(first, least, "right") - 1
-            places[:, m] = least[np.searchsorted(owner, np.arange(n))]
-            values[places[:, m]] = top
+        low = values <= limit
+        few = np.bincount(owner[low], minlength=n) < np.minimum(counts, MINIMA)
+        least = np.flatnonzero(low | few[owner] if few.any() else low)
+        least = least[np.lexsort((values[least], owner[least]))]
+        begins = np.searchsorted(owner[least], np.arange(n + 1))
+        places = least[np.minimum(begins[:-1, None] + np.arange(MINIMA), begins[1:, None] - 1)]
         total = np.full(n, k, np.uint64)
         for place in np.sort(places, axis=1).T:
             total = mixed(total * np.uint64(3) + keys[place])
@@ -79,7 +87,8 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = pa.array(order_sketches(keys, first).view(np.int64).ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, SKETCHES, np.int32)), flat)
             names = batch["doc_id"].slice(row, len(whole))
-            yield pa.record_batch([names, pa.array(whole.view(np.int64)), lists], ["doc_id", "content", "sketches"])
+            columns = [names, pa.array(whole.view(np.int64)), pa.array(np.diff(first)), lists]
+            yield pa.record_batch(columns, ["doc_id", "content", "n_runs", "sketches"])
 
 
 def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +132,73 @@ def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["left", "right"]).filter(pa.array(alike, pa.bool_()))
 
 
+def shared_runs(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many runs each text of ``a`` shares with each of ``b``: products of incidence matrices, some runs at a time."""
+    flat = [np.concatenate(texts) for texts in (a, b)]
+    rows = [np.repeat(np.arange(len(texts)), [len(text) for text in texts]) for texts in (a, b)]
+    common = np.intersect1d(*flat)
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(common), width):
+        some = common[start : start + width]
+        sides = []
+        for runs, row, texts in zip(flat, rows, (a, b), strict=True):
+            at = np.minimum(np.searchsorted(some, runs), len(some) - 1)
+            hit = some[at] == runs
+            side = np.zeros((len(texts), len(some)), np.float32)
+            side[row[hit], at[hit]] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    return shared
+
+
+def link_cell(cell: pa.Table) -> pa.Table:
+    """Links between the classes of a cell: its outside texts against its other ones, as few as unite the classes."""
+    empty = pa.table({"left": pa.array([], pa.int64()), "right": pa.array([], pa.int64())})
+    outside = cell["outside"].to_numpy()
+    if outside.all() or not outside.any():
+        return empty
+    contents, classes = cell["content"].to_numpy(), cell["class"].to_numpy()
+    runs = [np.frombuffer(value.as_buffer(), "<u4") for value in cell["runs"]]
+    sizes = np.array([len(value) for value in runs])
+    a, b = np.flatnonzero(outside), np.flatnonzero(~outside)
+    shared = shared_runs([runs[i] for i in a], [runs[i] for i in b])
+    close = shared >= SIMILARITY * (sizes[a][:, None] + sizes[b] - shared) - 0.01
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = parent.get(up, up)
+            x = up
+        return x
+
+    links = []
+    for i, j in np.argwhere(close & (classes[a][:, None] != classes[b])):
+        x, y = root(int(classes[a[i]])), root(int(classes[b[j]]))
+        if x != y and aligned_similarity(runs[a[i]], runs[b[j]]):
+            parent[x] = y
+            links.append((contents[a[i]], contents[b[j]]))
+    return pa.table(dict(zip(["left", "right"], np.array(links).T, strict=True))) if links else empty
+
+
+def links_to_outside(large: DataFrame, runs: DataFrame) -> DataFrame:
+    """Links between texts outside the largest class of their group and the group's other classes.
+
+    Both sides are cut into blocks of about ``BLOCK`` runs, and each pair of blocks is a cell that one task compares.
+    """
+    weight = F.greatest("n_runs", F.lit(BLOCK // 2048))
+    blocks = large.groupBy("group").agg(
+        F.ceil(F.sum(weight) / BLOCK).alias("rows"),
+        F.ceil(F.sum(F.when(F.col("class") != F.col("largest"), weight)) / BLOCK).alias("columns"),
+    )
+    placed = large.join(blocks, "group").withColumn("hash", F.xxhash64("content"))
+    own = ["group", "content", "class"]
+    rows = placed.select(*own, F.lit(False).alias("outside"), F.pmod("hash", "rows").alias("i"), F.explode(F.expr("sequence(0, columns - 1)")).alias("j"))
+    columns = placed.filter("class != largest")
+    columns = columns.select(*own, F.lit(True).alias("outside"), F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.pmod("hash", "columns").alias("j"))
+    cells = rows.union(columns).join(runs, "content").groupBy("group", "i", "j")
+    return cells.applyInArrow(link_cell, "left long, right long").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The least member of each connected component: ``content, class``, for all that have a link.
 
@@ -153,13 +229,15 @@ def near_duplicate_classes(docs: DataFrame, small_group: int = 16) -> DataFrame:
     A class holds all that are linked by such pairs. ``docs`` has ``doc_id, text``; texts with the same words are one
     from the start, NULL and empty texts are equal, repeated rows appear once each, other columns are ignored.
 
-    Texts that share a sketch form a group. In groups of up to ``small_group`` texts all pairs are compared. Larger ones,
-    where that would grow with the square of their size, are compared in rounds: each text with one leader per group,
-    then those that are still in another class with another leader, until a round links nothing new.
+    Texts that share a sketch form a group. In groups of up to ``small_group`` texts all pairs are compared. In larger
+    ones, each text is first compared with about four leaders, which unites most copies; then every text outside the
+    group's largest class is compared with all that are still in another class. So each pair of a group is compared or
+    already linked.
     """
-    sketched = store(docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, content long, sketches array<long>"), "sketches")
-    texts = sketched.groupBy("content").agg(F.first("sketches").alias("sketches"))
-    placed = texts.select("content", F.explode(F.array_distinct("sketches")).alias("group"))
+    sketched = docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, content long, n_runs long, sketches array<long>")
+    sketched = store(sketched, "sketches")
+    texts = sketched.groupBy("content").agg(F.first("n_runs").alias("n_runs"), F.first("sketches").alias("sketches"))
+    placed = texts.select("content", "n_runs", F.explode(F.array_distinct("sketches")).alias("group"))
     sizes = placed.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1")
     members = store(placed.join(sizes, "group"), "sketch-groups")
 
@@ -169,22 +247,24 @@ def near_duplicate_classes(docs: DataFrame, small_group: int = 16) -> DataFrame:
     runs = store(runs.dropDuplicates(["content"]), "word-runs")
 
     def similar(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.filter(F.least("n_runs", "other_runs") >= SIMILARITY * F.greatest("n_runs", "other_runs"))
+        pairs = store(ordered_pairs(pairs), "candidate-pairs")
         both = pairs.join(runs.toDF("left", "left_runs"), "left").join(runs.toDF("right", "right_runs"), "right")
         return store(both.mapInArrow(align, "left long, right long"), "similar-pairs")
 
-    small = members.filter(F.col("n") <= small_group)
-    others = small.select("group", F.col("content").alias("other"))
-    links = similar(ordered_pairs(small.join(others, "group").filter("content < other")))
-    classes, large, round_ = connected(links), members.filter(F.col("n") > small_group), 0
-    while not large.isEmpty():
-        known = large.join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
-        leader = F.min_by(F.struct("content", "class"), F.xxhash64("content", F.lit(round_)))
-        pairs = known.join(known.groupBy("group").agg(leader.alias("leader")), "group").filter("class != leader.class")
-        found = similar(ordered_pairs(pairs.select("content", F.col("leader.content").alias("other"))))
-        if found.isEmpty():
-            break
-        links, round_ = links.union(found), round_ + 1
-        classes = connected(links)
+    other = [F.col("content").alias("other"), F.col("n_runs").alias("other_runs")]
+    leads = (F.col("n") <= small_group) | (F.pmod(F.xxhash64("content"), "n") < 4)
+    ahead = (F.col("n") > small_group) | (F.col("content") < F.col("other"))
+    links = similar(members.join(members.filter(leads).select("group", *other), "group").filter(ahead & (F.col("content") != F.col("other"))))
+    classes = connected(links)
+
+    large = members.filter(F.col("n") > small_group).join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
+    shares = large.groupBy("group", "class").agg(F.count("*").alias("share")).groupBy("group")
+    shares = shares.agg(F.max_by("class", F.struct("share", "class")).alias("largest"), F.count("*").alias("n_classes"))
+    large = store(large.join(shares.filter("n_classes > 1").drop("n_classes"), "group"), "open-groups")
+    found = store(links_to_outside(large, runs), "outside-links")
+    if not found.isEmpty():
+        classes = connected(links.union(found))
 
     sketched = sketched.join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
     named = sketched.groupBy("class").agg(F.min("doc_id").alias("class_id"))

@@ -205,6 +205,28 @@ def test_near_duplicates(spark, empty):
     assert near_duplicates.near_duplicate_classes(empty).isEmpty()
 
 
+def test_near_duplicates_in_large_groups_match_all_pairs(spark):
+    random, base = Random(3), invented(9, 200).split()
+    texts = []
+    for i in range(80):
+        words = list(base)
+        for at in random.sample(range(len(words)), i % 16):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+    data = "".join(texts).encode()
+    keys, first, _ = near_duplicates.shingles(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)]))
+    runs = [(keys[a:b] >> np.uint64(32)).astype("<u4") for a, b in zip(first, first[1:])]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_duplicates.aligned_similarity(runs[i], runs[j]):
+                low, high = sorted([expected[i], expected[j]])
+                expected = [low if c == high else c for c in expected]
+    assert 1 < len(set(expected)) < len(texts)
+    got = by_id(near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].class_id for i in range(len(texts))] == expected
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 2**40], sorted(Random(1).choices(range(10**7), k=3000))])
 def test_elias_fano(values):
     coded, end = EliasFano.from_bytes(data := EliasFano.encode(np.array(values, np.uint64)).to_bytes())
