@@ -230,7 +230,7 @@ def near_duplicate_classes(docs: DataFrame, small_group: int = 16) -> DataFrame:
     from the start, NULL and empty texts are equal, repeated rows appear once each, other columns are ignored.
 
     Texts that share a sketch form a group. In groups of up to ``small_group`` texts all pairs are compared. In larger
-    ones, each text is first compared with about four leaders, which unites most copies; then every text outside the
+    ones, each text is first compared with two leaders, which unites most copies; then every text outside the
     group's largest class is compared with all that are still in another class. So each pair of a group is compared or
     already linked.
     """
@@ -252,13 +252,16 @@ def near_duplicate_classes(docs: DataFrame, small_group: int = 16) -> DataFrame:
         both = pairs.join(runs.toDF("left", "left_runs"), "left").join(runs.toDF("right", "right_runs"), "right")
         return store(both.mapInArrow(align, "left long, right long"), "similar-pairs")
 
-    other = [F.col("content").alias("other"), F.col("n_runs").alias("other_runs")]
-    leads = (F.col("n") <= small_group) | (F.pmod(F.xxhash64("content"), "n") < 4)
-    ahead = (F.col("n") > small_group) | (F.col("content") < F.col("other"))
-    links = similar(members.join(members.filter(leads).select("group", *other), "group").filter(ahead & (F.col("content") != F.col("other"))))
+    small, large = members.filter(F.col("n") <= small_group), members.filter(F.col("n") > small_group)
+    pairs = small.join(small.select("group", F.col("content").alias("other"), F.col("n_runs").alias("other_runs")), "group")
+    # Groups of the same texts have the same leaders, so that few different pairs remain.
+    text = F.struct(F.col("content").alias("other"), F.col("n_runs").alias("other_runs"))
+    leaders = large.groupBy("group").agg(F.array(*[F.min_by(text, F.xxhash64("content", F.lit(k))) for k in range(2)]).alias("leaders"))
+    led = large.join(leaders.select("group", F.inline("leaders")), "group")
+    links = similar(pairs.filter("content < other").union(led.filter("content != other")))
     classes = connected(links)
 
-    large = members.filter(F.col("n") > small_group).join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
+    large = large.join(classes, "content", "left").withColumn("class", F.coalesce("class", "content"))
     shares = large.groupBy("group", "class").agg(F.count("*").alias("share")).groupBy("group")
     shares = shares.agg(F.max_by("class", F.struct("share", "class")).alias("largest"), F.count("*").alias("n_classes"))
     large = store(large.join(shares.filter("n_classes > 1").drop("n_classes"), "group"), "open-groups")

@@ -213,8 +213,8 @@ def test_near_duplicates_in_large_groups_match_all_pairs(spark):
         for at in random.sample(range(len(words)), i % 16):
             words[at] = f"edit{i}"
         texts.append(" ".join(words))
-    data = "".join(texts).encode()
-    keys, first, _ = near_duplicates.shingles(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)]))
+    coded = [text.encode() for text in texts]
+    keys, first, _ = near_duplicates.shingles(np.frombuffer(b"".join(coded), np.uint8), np.cumsum([0, *map(len, coded)]))
     runs = [(keys[a:b] >> np.uint64(32)).astype("<u4") for a, b in zip(first, first[1:])]
     expected = list(range(len(texts)))
     for i in range(len(texts)):
