@@ -448,3 +448,28 @@ SELECT t.taxon_id, t.taxon_sort FROM taxa t
 WHERE EXISTS (SELECT 1 FROM covariates c WHERE c.taxon_id_cov = t.taxon_id AND c.v4_change_required = 'Y')
   AND EXISTS (SELECT 1 FROM ranges r WHERE r.taxon_id = t.taxon_id AND NOT contains(r.taxon_id_r, '.'))
 """
+
+
+def taxa_with_covariates(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table: every taxon with its covariates beside it, written once and returned as stored."""
+    taxa, covariates = read_table(spark, folder, "taxa"), read_table(spark, folder, "covariates")
+    path = scratch_dir(spark, "taxa-with-covariates")
+    taxa.join(covariates, F.col("taxon_id") == F.col("taxon_id_cov"), "left").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+TAXA_WITH_COVARIATES_SQL = "SELECT t.*, c.* FROM taxa t LEFT JOIN covariates c ON c.taxon_id_cov = t.taxon_id"
+
+
+def range_inventory_by_taxon(spark: SparkSession, folder: str) -> DataFrame:
+    """Each taxon once, in full name and list position, with its id as found in the range bridge or NULL."""
+    named = read_table(spark, folder, "taxa").select("taxon_id", "taxon_sort", "taxon_name", "taxon_scientific_name")
+    bridge = read_table(spark, folder, "ranges").select(F.col("taxon_id").alias("bridge_taxon_id")).distinct()
+    return named.join(bridge, F.col("taxon_id") == F.col("bridge_taxon_id"), "left")
+
+
+RANGE_INVENTORY_BY_TAXON_SQL = """
+SELECT taxon_id, taxon_sort, taxon_name, taxon_scientific_name,
+       CASE WHEN taxon_id IN (SELECT taxon_id FROM ranges WHERE taxon_id IS NOT NULL) THEN taxon_id END AS bridge_taxon_id
+FROM taxa
+"""

@@ -179,6 +179,22 @@ REVIEW_QUEUE_SQL = (
     " AND (t.change_class IS NOT NULL OR a.verdict IS NOT NULL OR b.verdict IS NOT NULL)"
 )
 
+def one_sided_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-vagrant taxa of any level on which the second reviewer gave a verdict and the first did not."""
+    one_sided = F.col("panel_b_verdict").isNotNull() & F.col("panel_a_verdict").isNull()
+    return integration_view(spark, folder).filter(one_sided & (F.col("population") != "Vagrant")).select(
+        "taxon_id", "taxon_sort", "taxon_level", "sp_id", "taxon_name", "taxon_scientific_name", "population", "change_class",
+        "panel_a_verdict", "panel_b_verdict", "panel_c_verdict",
+    )
+
+
+ONE_SIDED_REVIEW_QUEUE_SQL = (
+    "SELECT t.taxon_id, t.taxon_sort, t.taxon_level, t.sp_id, t.taxon_name, t.taxon_scientific_name, t.population, "
+    "t.change_class, a.verdict AS panel_a_verdict, b.verdict AS panel_b_verdict, c.verdict AS panel_c_verdict"
+    + _INTEGRATION_FROM
+    + " WHERE b.verdict IS NOT NULL AND a.verdict IS NULL AND t.population <> 'Vagrant'"
+)
+
 _RECO_COLUMNS = ["taxon_id", "change_class", "note", "score", "reviewed_at"]
 
 

@@ -1,9 +1,9 @@
 """Publishing a release of the master list from one pinned snapshot.
 
-The master table is first written once to the release folder; every file of
+The master table and the risk lookup are first written once to the release folder; every file of
 the release (core CSV, risk lookup CSV, change sidecar CSV, SQL dump and
-quality verdicts) is then produced from that copy, so the files agree even if
-the live table changes while the release is built.
+quality verdicts) is then produced from these copies, so the files agree even if
+the live tables change while the release is built.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ def publish_release(taxa: DataFrame, lut: DataFrame, folder: str, table: str = "
     spark = taxa.sparkSession
     taxa.write.mode("errorifexists").parquet(f"{folder}/snapshot")
     snap = spark.read.parquet(f"{folder}/snapshot")
+    lut.write.mode("errorifexists").parquet(f"{folder}/lookup_snapshot")
+    lut = spark.read.parquet(f"{folder}/lookup_snapshot")
     core = core_export(snap, lut)
     lut_rows = with_position(lut.select("id", "code", "category"), ["id"], materialize=False)
     outputs = [
