@@ -97,6 +97,13 @@ def test_quality_counts_and_bands(docs, rows, empty):
     assert quality_rules.judge_documents(empty).isEmpty()
 
 
+def test_quality_keeps_other_texts_beside_many_copies(spark):
+    one = invented(20, 200)
+    texts = [("en", one)] * 60 + [("en", invented(100 + i, 150)) for i in range(30)] + [("de", invented(21, 200)), ("de", invented(22, 120))]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, lang string, text string")
+    assert quality_rules.judge_documents(docs).filter("not kept").isEmpty()
+
+
 def test_model_probabilities_sum_to_one():
     import pandas as pd
 
