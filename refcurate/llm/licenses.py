@@ -10,28 +10,13 @@ from collections.abc import Iterator, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from refcurate.llm.license_texts import all_templates
 from refcurate.session import read_table
 
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 
-#: License statements by SPDX id: the notices that works carry, and the full text where it is short.
-TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "MIT": (
-        "Released under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
-        and this permission notice shall be included in all copies or substantial portions of the Software.""",
-    ),
-    "ISC": (
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    ),
-}
+#: License statements by SPDX id; words in brackets must be found as they are.
+TEMPLATES = all_templates()
 #: Words so frequent in English that a text is not looked at for them alone.
 COMMON = frozenset("a all and any are as at be by for from in is it no of on or shall so that the this to under use whom with work".split())
 
@@ -75,27 +60,47 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]
     return sorted(pairs)
 
 
-def best_part(words: Sequence[str], template: Sequence[str]) -> tuple[int, int]:
-    """Where a stretch of half again the template's length holds most of its words."""
+def parse(text: str) -> tuple[list[str], list[range]]:
+    """The words of a template, and the places of those in each pair of brackets."""
+    words: list[str] = []
+    phrases = []
+    for i, part in enumerate(re.split(r"[\[\]]", text.lower())):
+        start = len(words)
+        words += WORD.findall(part)
+        if i % 2:
+            phrases.append(range(start, len(words)))
+    return words, phrases
+
+
+def holds(pairs: Sequence[tuple[int, int]], phrases: Sequence[range]) -> bool:
+    """Whether all words of each phrase are aligned, and with neighbours."""
+    places = {b: a for a, b in pairs}
+    return all(places.get(b, -1) - places.get(phrase[0], -1) == b - phrase[0] and b in places for phrase in phrases for b in phrase)
+
+
+def best_part(words: Sequence[str], template: Sequence[str], phrases: Sequence[range] = ()) -> tuple[int, int]:
+    """Where a stretch of half again the template's length holds most of its words; those of phrases count first."""
     wanted, width = Counter(template), len(template) * 3 // 2
+    weight = dict.fromkeys(template, 1) | {template[b]: len(template) for phrase in phrases for b in phrase}
     held: Counter[str] = Counter()
     most, at, score = -1, 0, 0
     for i, word in enumerate(words):
         if word in wanted:
-            score += held[word] < wanted[word]
+            score += weight[word] * (held[word] < wanted[word])
             held[word] += 1
         if i >= width and (old := words[i - width]) in wanted:
             held[old] -= 1
-            score -= held[old] < wanted[old]
+            score -= weight[old] * (held[old] < wanted[old])
         if score > most:
             most, at = score, i
     return max(0, at - 2 * width + 1), min(len(words), at + width)
 
 
 def scan(batches: Iterator[pa.RecordBatch], templates: Mapping[str, Sequence[str]], least: float) -> Iterator[pa.RecordBatch]:
-    parts = [(name, WORD.findall(text.lower())) for name, texts in templates.items() for text in texts]
-    telling = {name_at: set(words) - COMMON for name_at, (_, words) in enumerate(parts)}
-    everything = set().union(*telling.values())
+    parts = [(name, *parse(text)) for name, texts in templates.items() for text in texts]
+    telling = [set(words) - COMMON for _, words, _ in parts]
+    needed = [{words[b] for phrase in phrases for b in phrase} for _, words, phrases in parts]
+    everything = set().union(*telling, *needed)
     kinds = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
         found = []
@@ -104,13 +109,13 @@ def scan(batches: Iterator[pa.RecordBatch], templates: Mapping[str, Sequence[str
             lower = (text or "").lower()
             words = WORD.findall(lower)
             present = everything.intersection(words)
-            for at, (name, template) in enumerate(parts) if present else ():
-                if len(present & telling[at]) < len(telling[at]) - (1 - least) * len(template):
+            for at, (name, template, phrases) in enumerate(parts) if present else ():
+                if not needed[at] <= present or len(present & telling[at]) < len(telling[at]) - (1 - least) * len(template):
                     continue  # too many of the template's words are missing
-                a, b = best_part(words, template)
+                a, b = best_part(words, template, phrases)
                 pairs = align(words[a:b], template)
                 coverage = len(pairs) / len(template)
-                if coverage >= least and coverage > best.get(name, {"coverage": 0})["coverage"]:
+                if coverage >= least and holds(pairs, phrases) and coverage > best.get(name, {"coverage": 0})["coverage"]:
                     best[name] = {"license": name, "coverage": coverage, "start": a + pairs[0][0], "end": a + pairs[-1][0] + 1}
             found.append(sorted(best.values(), key=lambda x: (x["start"], x["license"])))
         yield pa.record_batch([batch["doc_id"], pa.array(found, pa.list_(kinds))], ["doc_id", "licenses"])
@@ -120,7 +125,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     """Licenses that each document states: ``doc_id`` and ``licenses``, an array of ``license, coverage, start, end``.
 
     A license is found if patience alignment covers at least ``least`` of the words of one of its ``templates`` in
-    order; ``start`` and ``end`` count words of letters and digits. Of a license stated several times, the fullest statement
+    order, and all words that the template has in brackets, side by side; ``start`` and ``end`` count words of letters and digits. Of a license stated several times, the fullest statement
     counts. ``docs`` has ``doc_id, text``; NULL and empty texts state none, repeated rows are scanned alike, and other
     columns are ignored.
     """

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -126,8 +127,21 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty).isEmpty()
 
 
+def test_licenses_are_told_apart():
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = {
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Released under the BSD License.": ["LicenseRef-BSD"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"], header.format("General Public License", 3): ["GPL-3.0"],
+        header.format("Lesser General Public License", 3): ["LGPL-3.0"], "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        licenses.TEMPLATES["BSD-2-Clause"][0]: ["BSD-2-Clause"], licenses.TEMPLATES["BSD-3-Clause"][0]: ["BSD-3-Clause"],
+    }
+    batch = pa.record_batch([pa.array(range(len(cases))), pa.array([re.sub(r"[\[\]]", "", text) for text in cases])], ["doc_id", "text"])
+    found = next(licenses.scan(iter([batch]), licenses.TEMPLATES, 0.8))["licenses"].to_pylist()
+    assert [[x["license"] for x in row] for row in found] == list(cases.values())
+
+
 def test_licenses(spark, empty):
-    notice = licenses.TEMPLATES["MIT"][1]
+    notice = re.sub(r"[\[\]]", "", licenses.TEMPLATES["MIT"][1])
     texts = [invented(1, 500) + " Licensed under the Apache License, Version 2.0. " + invented(2, 400), notice.replace("granted", "given"), None, "the license", invented(3, 50)]
     got = by_id(licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert [[x.license for x in got[i].licenses] for i in range(5)] == [["Apache-2.0"], ["MIT"], [], [], []]
