@@ -17,8 +17,8 @@ from refcurate.session import read_table
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-#: All other patterns lie within a run of these characters.
-LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: All other patterns lie within a run of these characters. ``=`` pads its end; before a value it ends the name.
+LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Encodings from the smallest alphabet to the largest; a token has the first that holds all its characters.

@@ -127,6 +127,14 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty).isEmpty()
 
 
+def test_secrets_after_names(spark):
+    # made-up credentials
+    values = ["".join(Random(seed).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=n)) for seed, n in ((3, 40), (2, 86))]
+    texts = [f"export AWS_SECRET_ACCESS_KEY={values[0]}", f"Name=x;AccountKey={values[1]}==;End=y"]
+    got = by_id(secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [[texts[i][s.start : s.end] for s in got[i].spans] for i in range(2)] == [[values[0]], [values[1] + "=="]]
+
+
 def test_licenses_are_told_apart():
     header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     cases = {
