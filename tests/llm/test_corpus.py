@@ -105,6 +105,14 @@ def test_quality_keeps_other_texts_beside_many_copies(spark):
     assert quality_rules.judge_documents(docs).filter("not kept").isEmpty()
 
 
+def test_quality_limits_on_labelled_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality").distinct()
+    judged = quality_rules.document_quality(spark, folder).filter("not base_failed").join(labels, "doc_id")
+    kept = Counter((r.quality, r.kept) for r in judged.collect())
+    assert kept[0, True] <= 0.1 * kept[0, False] and kept[1, False] <= 0.02 * kept[1, True]
+
+
 def test_model_probabilities_sum_to_one():
     import pandas as pd
 
