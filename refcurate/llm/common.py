@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 
 from refcurate.session import scratch_dir
 
+#: Bytes of text that are worked on at once, unless one text is longer.
+BLOCK_BYTES = 1 << 19
+
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once into the shared checkpoint folder and return the written table.
@@ -29,11 +32,12 @@ def shared_path(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def text_blocks(
-    column: pa.Array, max_bytes: int = 4 << 20
+    column: pa.Array, max_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into blocks of whole values: (first row, bytes, offsets of the values).
 
-    A block holds at most ``max_bytes`` bytes unless a single value is longer. NULL counts as empty.
+    A block holds at most ``max_bytes`` bytes unless a single value is longer. NULL counts as empty. What is computed
+    from a block takes many times its size, so blocks are small; a worker needs about 90 times the longest value.
     """
     column = column.fill_null("" if pa.types.is_string(column.type) or pa.types.is_large_string(column.type) else b"")
     column = column.cast(pa.large_binary())

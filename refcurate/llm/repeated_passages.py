@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refcurate.llm.common import store, text_blocks
+from refcurate.llm.common import BLOCK_BYTES, store, text_blocks
 from refcurate.llm.words import SpanHasher
 from refcurate.session import read_table
 
@@ -64,10 +64,24 @@ def least_hashes(hashed: SpanHasher, size: int) -> tuple[np.ndarray, np.ndarray]
     return np.minimum(least[: size - LENGTH + 1], least[wanted - width :]), hashes[: size - LENGTH + 1]
 
 
+def overlapping_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Blocks of texts as ``first row, shift, bytes, offsets``; ``shift`` is where a part of a long text begins in it."""
+    for row, data, offsets in text_blocks(column, BLOCK_BYTES):
+        if len(data) <= BLOCK_BYTES:
+            yield row, 0, data, offsets
+        else:
+            for shift in range(0, len(data) - LENGTH + 1, BLOCK_BYTES):
+                part = data[shift : shift + BLOCK_BYTES + LENGTH - 1]
+                yield row, shift, part, np.array([0, len(part)])
+
+
 def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring strings whose least hash stands at the same place: ``key, piece, doc_id, place``."""
+    """Runs of neighbouring strings whose least hash stands at the same place: ``key, piece, doc_id, place``.
+
+    A text longer than a block is cut into parts that overlap, so that every string lies in one part.
+    """
     for batch in batches:
-        for row, data, offsets in text_blocks(batch["text"]):
+        for row, shift, data, offsets in overlapping_blocks(batch["text"]):
             if len(data) < LENGTH:
                 continue
             hashed = SpanHasher(data)
@@ -80,7 +94,7 @@ def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.minimum(np.append(starts[1:], len(least)), offsets[text[starts] + 1] - LENGTH + 1)
             owner = text[starts]
             names = batch["doc_id"].slice(row, len(offsets) - 1).take(pa.array(owner))
-            where = (starts - offsets[owner]) * PACK + (ends - starts)
+            where = (starts - offsets[owner] + shift) * PACK + (ends - starts)
             piece = hashed(starts, ends + LENGTH - 1).view(np.int64)
             yield pa.record_batch([pa.array(least[starts].view(np.int64)), pa.array(piece), names, pa.array(where)], ["key", "piece", "doc_id", "place"])
 

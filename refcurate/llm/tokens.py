@@ -7,6 +7,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ from refcurate.session import read_table, scratch_dir
 MAGIC = b"TOKENS01"
 #: Pieces of text whose ids a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
+#: Latin letters and the ASCII marks that follow them; an apostrophe could begin an ending such as 's.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 class TokenFile:
@@ -63,11 +66,14 @@ class TokenFile:
         return data + len(data).to_bytes(8, "little")
 
 
+@lru_cache(1)
 def piecewise_encoder(tokenizer_file: str, by_word: bool) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids as little-endian 32-bit integers.
 
-    ``by_word`` encodes each distinct piece between spaces and line ends once. This gives the same ids for
-    tokenizers that drop white space and never join what it separates, and only for those.
+    ``by_word`` encodes each distinct piece between spaces and line ends once, and plain words without the marks that
+    follow them. This gives the same ids for tokenizers that drop white space and case and never join what white space
+    separates or letters with marks, and only for those. A worker keeps the function, and the pieces it knows, from
+    one task to the next.
     """
     from tokenizers import Tokenizer
 
@@ -76,12 +82,23 @@ def piecewise_encoder(tokenizer_file: str, by_word: bool) -> Callable[[list[str]
     def packed(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn_words(words: list[str], together: int = 500) -> None:
+        parts = [words[i : i + together] for i in range(0, len(words), together)]
+        for part, x in zip(parts, tokenizer.encode_batch([" ".join(part) for part in parts], add_special_tokens=False), strict=True):
+            ids, ends = np.array(x.ids, "<u4").tobytes(), np.searchsorted(x.word_ids, np.arange(len(part) + 1)) * 4
+            known.update(zip(part, map(ids.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist())), strict=True))
+
     def by_piece(texts: list[str]) -> list[bytes]:
-        pieces = [re.split("[ \n]", text) for text in texts]
+        pieces = [text.replace("\n", " ").split(" ") for text in texts]
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({x for p in pieces for x in p if x not in known})
-        known.update(zip(new, packed(new), strict=True))
+        new = set().union(*pieces).difference(known)
+        plain = {x: (m[1].lower(), m[2]) for x in new if (m := PLAIN_WORD(x))}
+        learn_words(list({word for word, _ in plain.values()}.difference(known)))
+        others = list(new.difference(plain).union(marks for _, marks in plain.values()).difference(known))
+        known.update(zip(others, packed(others), strict=True))
+        for x, (word, marks) in plain.items():
+            known[x] = known[word] + known[marks]
         return [b"".join(map(known.__getitem__, p)) for p in pieces]
 
     return by_piece if by_word else packed

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import xxhash
 
 #: Bytes that separate words: space and tab to carriage return.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15
+#: Spans of so many bytes are hashed one by one: sums modulo a power of two can be equal for long regular patterns.
+LONG_SPAN = 512
 _CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
 
@@ -28,16 +31,20 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """Hashes of any byte spans of one block, each from two prefix sums of a polynomial modulo 2**64."""
+    """Hashes of any byte spans of one block, short ones from two prefix sums of a polynomial modulo 2**64."""
 
     def __init__(self, data: np.ndarray) -> None:
+        self.data = data
         self.size = 1 << max(16, len(data).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * _powers(self.size, _BASE)[: len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         inverse = _powers(self.size, pow(_BASE, -1, 1 << 64))
-        return mixed((self.sums[ends] - self.sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        hashes = mixed((self.sums[ends] - self.sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+            hashes[i] = xxhash.xxh3_64_intdigest(self.data[starts[i] : ends[i]].tobytes())
+        return hashes
 
 
 @dataclass

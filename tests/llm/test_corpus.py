@@ -113,6 +113,30 @@ def test_quality_limits_on_labelled_documents(spark, data_root):
     assert kept[0, True] <= 0.1 * kept[0, False] and kept[1, False] <= 0.02 * kept[1, True]
 
 
+def test_quality_of_languages_without_words(spark):
+    docs = spark.createDataFrame([(1, "xx", None), (2, "xx", ""), (3, "yy", "ab"), (4, "en", invented(7, 60))], "doc_id long, lang string, text string")
+    got = {r.doc_id: (r.n_words, r.base_failed, r.kept) for r in quality_rules.judge_documents(docs).collect()}
+    assert got == {1: (0, True, False), 2: (0, True, False), 3: (1, True, False), 4: (60, False, True)}
+    assert quality_rules.judge_documents(docs.filter("text is null")).filter("not kept").count() == 1
+
+
+def test_long_regular_lines_differ(spark):
+    lines = ["a"]
+    for _ in range(12):  # each line is the one before and its mirror image, 4,096 letters in the end
+        lines.append(lines[-1] + lines[-1].translate(str.maketrans("ab", "ba")))
+    text = lines[-1] + "\n" + lines[-1].translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, "en", text), (2, "en", text + "\n" + lines[-1])], "doc_id long, lang string, text string")
+    assert {r.doc_id: r.n_dup_lines for r in quality_rules.judge_documents(docs).collect()} == {1: 0, 2: 1}
+
+
+def test_parts_of_a_long_text_hold_every_string_once(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 256)
+    text = invented(8, 400)
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["x" * 150, text])], ["doc_id", "text"])
+    found = [divmod(p, repeated_passages.PACK) for part in repeated_passages.places(iter([batch])) for d, p in zip(*map(pa.Array.to_pylist, part.columns[2:]), strict=True) if d == 2]
+    assert sorted(x for start, n in found for x in range(start, start + n)) == list(range(len(text.encode()) - 99))
+
+
 def test_model_probabilities_sum_to_one():
     import pandas as pd
 
