@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ LENGTH = 100
 GRAM = 40
 #: A place packs its start and its strings, at most ``LENGTH - GRAM + 1``, into one number.
 PACK = 64
+#: A hash with more variants than this has its strings spread over tasks by all their bytes.
+VARIANTS = 1024
 
 
 class SuffixFamily:
@@ -76,9 +79,10 @@ def overlapping_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray,
 
 
 def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring strings whose least hash stands at the same place: ``key, piece, doc_id, place``.
+    """Runs of neighbouring strings whose least hash stands at the same place: ``key, piece, doc_id, place, again``.
 
-    A text longer than a block is cut into parts that overlap, so that every string lies in one part.
+    A text longer than a block is cut into parts that overlap, so that every string lies in one part. ``again`` marks
+    pieces that stand earlier in the same block, so that few copies of a common one are left to compare.
     """
     for batch in batches:
         for row, shift, data, offsets in overlapping_blocks(batch["text"]):
@@ -96,18 +100,28 @@ def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = batch["doc_id"].slice(row, len(offsets) - 1).take(pa.array(owner))
             where = (starts - offsets[owner] + shift) * PACK + (ends - starts)
             piece = hashed(starts, ends + LENGTH - 1).view(np.int64)
-            yield pa.record_batch([pa.array(least[starts].view(np.int64)), pa.array(piece), names, pa.array(where)], ["key", "piece", "doc_id", "place"])
+            order = np.lexsort((where, ids := names.fill_null(-(1 << 63)).to_numpy(), piece))
+            leads = np.flatnonzero(np.append(True, np.diff(piece[order]) != 0)) if len(order) else order
+            first = np.empty_like(order)
+            first[order] = order[np.repeat(leads, np.diff(np.append(leads, len(order))))]
+            again = (ids != ids[first]) | (where != where[first])
+            columns = [pa.array(least[starts].view(np.int64)), pa.array(piece), names, pa.array(where), pa.array(again)]
+            yield pa.record_batch(columns, ["key", "piece", "doc_id", "place", "again"])
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes at each place of a document: ``key, doc_id, start, bytes``."""
+    """The bytes at each place of a document: ``key, doc_id, start, bytes``; string by string where they are to be spread."""
     kinds = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
     for batch in batches:
         for name, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "found")), strict=True):
             data, rows = text.encode(), []
             for x in found:
                 start, n = divmod(x["place"], PACK)
-                rows.append((x["key"], name, start, data[start : start + n + LENGTH - 1]))
+                if x["spread"]:
+                    strings = [(s, data[s : s + LENGTH]) for s in range(start, start + n)]
+                    rows += [(xxhash.xxh3_64_intdigest(string) - (1 << 63), name, s, string) for s, string in strings]
+                else:
+                    rows.append((x["key"], name, start, data[start : start + n + LENGTH - 1]))
             yield pa.record_batch([pa.array(c, k.type) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
 
 
@@ -165,12 +179,6 @@ def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", *kinds.names])
 
 
-def broadcast_if_small(lists: DataFrame, column: str, most: int = 1_000_000) -> DataFrame:
-    """Mark a stored table for broadcast if its rows and the elements of its lists are at most ``most`` together."""
-    size = lists.agg(F.sum(F.size(column) + 1)).first()[0] or 0
-    return F.broadcast(lists) if size <= most else lists
-
-
 def remove_repeated_passages(docs: DataFrame, piece_bytes: int = 2 << 20) -> DataFrame:
     """Remove every byte that lies in a string of ``LENGTH`` bytes which also starts earlier.
 
@@ -181,21 +189,23 @@ def remove_repeated_passages(docs: DataFrame, piece_bytes: int = 2 << 20) -> Dat
     Equal strings share their least run hash. So each text is cut into pieces whose strings share it, and only pieces
     with the same hash can hold equal strings. A piece that equals an earlier one is a repeat as a whole, however many
     copies there are. What differs in part, as at the ends of a passage, meets in one task per hash, where the family
-    of suffix arrays finds the strings that came before.
+    of suffix arrays finds the strings that came before. Where a hash has many variants, as at the ends of a passage
+    that a large part of all documents share, the strings meet by a hash of all their bytes instead.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.mapInArrow(places, "key long, piece long, doc_id long, place long")
-    same = Window.partitionBy("key", "piece").orderBy("doc_id", "place")
-    found = found.withColumn("copied", F.struct("doc_id", "place") != F.first(F.struct("doc_id", "place")).over(same))
-    found = found.withColumn("lead", (F.row_number().over(same) == 1).cast("int")).withColumn("variants", F.sum("lead").over(Window.partitionBy("key")))
-    found = store(
-        found.filter("copied or (lead = 1 and variants > 1)").select("doc_id", "place", F.when(~F.col("copied"), F.col("key")).alias("key")),
-        "repeated-places",
-    )
-    apart = store(found.filter("key is not null").groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("found")), "pieces-apart")
-    pieces = store(
-        texts.join(broadcast_if_small(apart, "found"), "doc_id").mapInArrow(cut_pieces, "key long, doc_id long, start long, bytes binary"), "pieces"
-    )
+    found = texts.mapInArrow(places, "key long, piece long, doc_id long, place long, again boolean")
+    # What is known as a copy needs no company: it goes to any task.
+    found = found.withColumn("key", F.when(F.col("again"), F.xxhash64("doc_id", "place")).otherwise(F.col("key")))
+    by_piece = Window.partitionBy("key").orderBy("piece", "doc_id", "place")
+    before = F.lag(F.struct("piece", "doc_id", "place")).over(by_piece)
+    found = found.withColumn("lead", (before.isNull() | (before["piece"] != F.col("piece"))).cast("int"))
+    found = found.withColumn("row_again", ~F.col("lead").cast("boolean") & before["doc_id"].eqNullSafe(F.col("doc_id")) & (before["place"] == F.col("place")))
+    found = found.withColumn("variants", F.sum("lead").over(Window.partitionBy("key")))
+    copied = F.col("again") | ((F.col("lead") == 0) & ~F.col("row_again"))
+    found = found.filter(copied | ((F.col("lead") == 1) & (F.col("variants") > 1)))
+    found = store(found.select("doc_id", "place", F.when(~copied, F.col("key")).alias("key"), (F.col("variants") > VARIANTS).alias("spread")), "repeated-places")
+    apart = found.filter("key is not null").groupBy("doc_id").agg(F.collect_set(F.struct("place", "key", "spread")).alias("found"))
+    pieces = store(texts.join(apart, "doc_id").mapInArrow(cut_pieces, "key long, doc_id long, start long, bytes binary"), "pieces")
     size = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
     ordered = pieces.repartition(max(1, -(-size // piece_bytes)), "key").sortWithinPartitions("doc_id", "start")
     copied = found.filter("key is null").select("doc_id", F.floor(F.col("place") / PACK).alias("start"), (F.col("place") % PACK).alias("n"))
@@ -203,7 +213,7 @@ def remove_repeated_passages(docs: DataFrame, piece_bytes: int = 2 << 20) -> Dat
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
     spans = store(spans.mapInArrow(merge_spans, "doc_id long, spans array<struct<start long, end long>>"), "repeated-spans")
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(broadcast_if_small(spans, "spans"), "doc_id", "left").mapInArrow(remove_spans, columns)
+    return texts.join(spans, "doc_id", "left").mapInArrow(remove_spans, columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

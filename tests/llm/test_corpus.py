@@ -56,8 +56,10 @@ def by_id(df):
     return {r[0]: r for r in df.collect()}
 
 
-def test_repeated_passages(docs, rows, empty):
-    seen, got = set(), by_id(repeated_passages.remove_repeated_passages(docs))
+@pytest.mark.parametrize("variants", [1024, 1])
+def test_repeated_passages(docs, rows, empty, variants, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "VARIANTS", variants)
+    seen, got = set(), by_id(repeated_passages.remove_repeated_passages(docs.union(docs.filter("doc_id in (2, 11)"))))
     for name, text, *_ in rows:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
@@ -133,7 +135,7 @@ def test_parts_of_a_long_text_hold_every_string_once(monkeypatch):
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 256)
     text = invented(8, 400)
     batch = pa.record_batch([pa.array([1, 2]), pa.array(["x" * 150, text])], ["doc_id", "text"])
-    found = [divmod(p, repeated_passages.PACK) for part in repeated_passages.places(iter([batch])) for d, p in zip(*map(pa.Array.to_pylist, part.columns[2:]), strict=True) if d == 2]
+    found = [divmod(p, repeated_passages.PACK) for part in repeated_passages.places(iter([batch])) for d, p in zip(part["doc_id"].to_pylist(), part["place"].to_pylist(), strict=True) if d == 2]
     assert sorted(x for start, n in found for x in range(start, start + n)) == list(range(len(text.encode()) - 99))
 
 
