@@ -1,4 +1,4 @@
-"""Shared steps of the jobs: committing a new version of the master list."""
+"""Shared steps of the jobs: stored intermediate tables, and new versions of the master list."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ from refcurate.session import scratch_dir
 from refcurate.sources.snapshots import SnapshotStore
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint folder and return the written table, for results that are read several times."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def commit_master(spark: SparkSession, folder: str, new_master: DataFrame, label: str) -> DataFrame:
     """Write ``new_master`` as the next version of the list in ``folder`` and return it as written.
 

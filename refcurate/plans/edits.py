@@ -75,7 +75,8 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
 
     Each batch is validated against the list before the run; the valid batches
     get their ids together and are applied in batch order. A batch that uses an id
-    of an earlier valid batch is rejected (``id_in_other_batch``). Returns one row per request with its
+    of an earlier valid batch is rejected (``id_in_other_batch``), and so is one that finds the range of free ids used up
+    by earlier ones (``range_full``). Returns one row per request with its
     assigned ids, final position (NULL when not applied) and status.
     """
     taxa = read_table(spark, folder, "taxa")
@@ -85,8 +86,9 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
     checked = checked.checkpoint()
     valid = normalized.join(checked.filter("batch_valid").select("batch_id", "seq"), ["batch_id", "seq"], "left_semi")
     allocated = edits.allocate_ids(valid, taxa, across_batches=True)
-    sharing = edits.batches_sharing_ids(allocated, taxa).checkpoint()
-    ok = allocated.join(sharing, "batch_id", "left_anti").drop("errors", "error")
+    rejected = edits.batches_sharing_ids(allocated, taxa).withColumn("reason", F.lit("id_in_other_batch"))
+    rejected = rejected.union(edits.batches_without_ids(allocated)).groupBy("batch_id").agg(F.sort_array(F.collect_set("reason")).alias("_reasons")).checkpoint()
+    ok = allocated.join(rejected, "batch_id", "left_anti").drop("errors", "error")
     adds = ok.withColumnRenamed("taxon_sort_target", "target")
     moved, placed = edits.insert_after(taxa, adds.select("batch_id", "seq", "target", "taxon_id"))
     new_rows = adds.join(placed.select("batch_id", "seq", "taxon_sort"), ["batch_id", "seq"]).select(
@@ -105,9 +107,9 @@ def add_taxa(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFra
     )
     new_list = derive_row_flags(after)
     report = (
-        checked.join(sharing.withColumn("_shares_id", F.lit(True)), "batch_id", "left")
-        .withColumn("errors", F.when(F.col("_shares_id"), F.array(F.lit("id_in_other_batch"))).otherwise(F.col("errors")))
-        .withColumn("batch_valid", F.col("batch_valid") & F.col("_shares_id").isNull())
+        checked.join(rejected, "batch_id", "left")
+        .withColumn("errors", F.coalesce("_reasons", "errors"))
+        .withColumn("batch_valid", F.col("batch_valid") & F.col("_reasons").isNull())
         .join(allocated.select("batch_id", "seq", "sp_id", "taxon_id"), ["batch_id", "seq"], "left")
         .join(placed.select("batch_id", "seq", "taxon_sort"), ["batch_id", "seq"], "left")
         .withColumn("committed", F.col("batch_valid") & F.lit(not dry_run))

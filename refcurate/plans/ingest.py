@@ -10,6 +10,7 @@ live version and switch to the new one.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from pyspark.sql import types as T
 from refcurate import checklist
 from refcurate.operators.clean import conform
 from refcurate.operators.flags import FLAG_COLUMNS, derive_row_flags
+from refcurate.plans.common import stored
 from refcurate.sources.readers import read_edited_copy
 from refcurate.sources.snapshots import SnapshotError, SnapshotStore, validate_replacement
-from refcurate.sources.workbooks import read_edited_workbooks
+from refcurate.sources.workbooks import read_sheets, sheet_table, workbook_files
 
 log = logging.getLogger(__name__)
 
@@ -68,13 +70,13 @@ def ingest_edited_copy(
     live_schema = T.StructType(live_fields)
     if label in store.labels():
         raise SnapshotError(f"archive label {label!r} is already used")
-    edited = read_edited_workbooks(spark, path) if fmt == "xlsx" else read_edited_copy(spark, path)
+    edited = _edited_workbooks(spark, path, [f.name for f in live_fields]) if fmt == "xlsx" else read_edited_copy(spark, path)
     if edited.limit(1).count() == 0:
         raise SnapshotError(f"refusing an empty edited copy: {path}")
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in live_fields])
     aligned = conform(edited, text_schema)
     typed = cast_checked(aligned, live_schema)
-    staging = f"{store.root}/_staging/{label}"
+    staging = f"{store.root}/_staging/{label}-{uuid.uuid4().hex[:8]}"  # a failed load is in nobody's way
     typed.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     log.info("staged %d rows at %s", staged.count(), staging)
@@ -87,6 +89,16 @@ def ingest_edited_copy(
     return spark.read.parquet(commit.path).select(*live_names)
 
 
+def _edited_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of all workbooks under ``path`` under the live columns that some of them have; an unreadable one fails the load."""
+    sheets = stored(read_sheets(workbook_files(spark, path), columns), "edited-workbooks")
+    if faults := sheets.filter("fault is not null").limit(20).collect():
+        raise LoadError(f"unreadable workbooks: {[(r.file_name, r.fault) for r in faults]}")
+    present = sheets.filter("row_number is null").select(F.explode(F.map_keys("cells")).alias("name")).distinct()
+    found = {r.name for r in present.collect()}  # at most one row per live column
+    return sheet_table(sheets, [c for c in columns if c in found]).drop("file_name", "row_number")
+
+
 def new_store_from(spark: SparkSession, df: DataFrame, root: str, label: str = "initial") -> SnapshotStore:
     """A snapshot store whose first version is ``df``."""
     store = SnapshotStore(spark, root)

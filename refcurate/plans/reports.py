@@ -178,16 +178,17 @@ LOOKUP_RENUMBERING = {0: 10, 1: 11, 2: 12, 3: 13, 4: 14, 5: None}
 
 
 def propagate_lookup_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Carry a lookup renumbering into the master list; writes the new lookup and list together."""
+    """Carry a lookup renumbering into the master list; the new lookup and list become current together."""
     taxa = read_table(spark, folder, "taxa")
     lut = read_table(spark, folder, "lut_rli")
     new_lut = summary.propagate_lookup_change(lut, "id", LOOKUP_RENUMBERING).filter(F.col("id").isNotNull())
     new_taxa = summary.propagate_lookup_change(taxa, "aust_rli", LOOKUP_RENUMBERING)
-    root = scratch_dir(spark, "renumbered")
-    lut_commit = SnapshotStore(spark, f"{root}/lut_rli").commit(new_lut, "renumbered")
-    taxa_commit = SnapshotStore(spark, f"{root}/taxa").commit(new_taxa, "renumbered")
-    log.info("renumbered lookup at %s and master list at %s", lut_commit.path, taxa_commit.path)
-    return spark.read.parquet(taxa_commit.path).select("taxon_id", "aust_rli")
+    store = SnapshotStore(spark, scratch_dir(spark, "renumbered"))
+    store.adopt(f"{folder}/taxa.parquet", "list-before", "taxa")
+    store.adopt(f"{folder}/lut_rli.parquet", "lookup-before", "lut_rli")
+    written = store.commit_tables({"taxa": new_taxa, "lut_rli": new_lut}, "renumbered")
+    log.info("renumbered lookup at %s and master list at %s", written["lut_rli"].path, written["taxa"].path)
+    return store.read_current("taxa").select("taxon_id", "aust_rli")
 
 
 PROPAGATE_LOOKUP_CHANGE_SQL = """

@@ -11,7 +11,8 @@ from refcurate.streaming.reviews import run_review_stream
 def upsert_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Read the reviews table as a stream and keep the current review per reviewer and taxon."""
     work = scratch_dir(spark, "current-reviews")
-    store = run_review_stream(spark, f"{folder}/reviews.parquet", f"{work}/table", f"{work}/checkpoint")
+    # A stream refuses the path of a single file, but takes a pattern that matches it, or a folder of files.
+    store = run_review_stream(spark, f"{folder}/reviews.parque[t]", f"{work}/table", f"{work}/checkpoint")
     return store.read_current()
 
 

@@ -1,18 +1,16 @@
-"""Sources: delimited files into a declared schema, outside lists of unknown shape, request files,
-and edited full copies of the list.
+"""Sources: delimited files into a declared schema, outside lists of unknown shape, and edited full
+copies of the list.
 
-Every reader keeps the work on executors: files are parsed by Spark's CSV and
-JSON sources, types are inferred with one aggregate pass, and row numbers
-within a file come from the file's own read order.
+Every reader keeps the work on executors: files are parsed by Spark's CSV source
+and types are inferred with one aggregate pass.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,57 +122,6 @@ def import_feed(spark: SparkSession, path: str, multi_line: bool = True) -> Impo
     return Imported(text.select(*typed), stats["_rows"], repeated)
 
 
-def read_request_files(
-    spark: SparkSession,
-    csv_path: str | None,
-    json_path: str | None,
-    columns: Sequence[str],
-    batch_pattern: str = r"([0-9]+)[^/]*$",
-) -> DataFrame:
-    """Read request files (CSV with a header, or JSON arrays of objects), every value as text.
-
-    Each file is read whole by one task (multi-line parsing does not split a
-    file), so records keep their file order; ``seq`` is the 1-based place of a
-    record in its file and ``batch_id`` the number that ``batch_pattern``
-    captures from the file path (by default the number in the file name).
-    Empty strings and JSON nulls are NULL.
-    """
-    parts = []
-    string_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    if csv_path:
-        parts.append(
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .schema(string_schema)
-            .option("enforceSchema", False)
-            .csv(csv_path)
-        )
-    if json_path:
-        parts.append(
-            spark.read.option("multiLine", True).option("primitivesAsString", True).schema(string_schema).json(json_path)
-        )
-    if not parts:
-        raise ValueError("no request files given")
-    # The file path is a hidden column of each file source, so it is taken before the union.
-    named = [p.select(F.col("_metadata.file_path").alias("file_name"), *[F.col(f"`{c}`") for c in columns]) for p in parts]
-    rows = named[0]
-    for p in named[1:]:
-        rows = rows.unionByName(p)
-    tagged = rows.select(
-        "file_name",
-        F.monotonically_increasing_id().alias("_read_order"),
-        *[blank_to_null(F.col(f"`{c}`")).alias(c) for c in columns],
-    )
-    in_file = Window.partitionBy("file_name").orderBy("_read_order")
-    return tagged.select(
-        F.regexp_replace(F.col("file_name"), r"^.*/", "").alias("file_name"),
-        F.regexp_extract(F.col("file_name"), batch_pattern, 1).cast("long").alias("batch_id"),
-        F.row_number().over(in_file).cast("int").alias("seq"),
-        *columns,
-    )
-
-
 def read_edited_copy(spark: SparkSession, path: str) -> DataFrame:
     """An edited full copy of the list as text: headers normalised (trim, lower case, spaces to '_').
 

@@ -1,19 +1,22 @@
-"""Versioned snapshots of a table: write a new version, verify it, then switch the current pointer.
+"""Versioned snapshots of tables: write new versions, verify them, then switch all current pointers at once.
 
 Parquet files cannot be updated in place, and overwriting a path while reading
-it fails. A table is therefore a folder of immutable versions plus a small
-commit log (itself a Parquet dataset that only grows by whole files). The
-current version is the newest 'version' entry of the log; readers never see a
-half-written version because the entry is appended only after the version is
-written and verified. This assumes one writer at a time; concurrent writers
-need a table format with optimistic commits.
+it fails. A store is therefore a folder of immutable versions plus a small
+commit log (itself a Parquet dataset that only grows by whole files). An edit
+may cover several tables: all of them are written and verified first, and one
+file of the log then makes them current together, with the label that the
+replaced version is kept under. So a job that stops at any step leaves either
+all tables old or all new, and its next try finds nothing in the way. This
+assumes one writer at a time; concurrent writers need a table format with
+optimistic commits.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 import logging
+import sys
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +25,13 @@ from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
 
-_LOG_SCHEMA = "seq long, kind string, label string, path string, n_rows long, created_at timestamp"
+_LOG_SCHEMA = "seq long, kind string, label string, path string, n_rows long, created_at timestamp, table string"
+#: The table that a store is about, where no other one is named.
+MAIN = "main"
 
 
 class SnapshotError(RuntimeError):
-    """A commit was refused: empty input, a used label, or a failed verification."""
+    """A commit was refused: empty input, a used or unknown label, or a failed verification."""
 
 
 @dataclass
@@ -35,10 +40,11 @@ class Commit:
     label: str
     path: str
     n_rows: int
+    table: str = MAIN
 
 
 class SnapshotStore:
-    """A table kept as immutable versions under ``root`` with a commit log."""
+    """One or several tables kept as immutable versions under ``root`` with one commit log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,98 +55,121 @@ class SnapshotStore:
         return f"{self.root}/_commits"
 
     def log(self) -> DataFrame:
-        """All commit-log entries (empty when the table has no version yet)."""
+        """All commit-log entries (empty when the store has no version yet)."""
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def _entries(self) -> list:
-        # The log has one row per commit: small and bounded by the number of edits.
-        return self.log().orderBy("seq").collect()
+    def _entries(self, table: str | None = None) -> list:
+        # The log has one row per commit and table: small and bounded by the number of edits.
+        entries = self.log().orderBy("seq", "created_at").collect()
+        return [e for e in entries if table is None or (e.table or MAIN) == table]
+
+    def current(self, table: str = MAIN) -> Commit | None:
+        versions = [e for e in self._entries(table) if e.kind == "version"]
+        return self._commit(versions[-1]) if versions else None
 
-    def current(self) -> Commit | None:
-        versions = [e for e in self._entries() if e.kind == "version"]
-        if not versions:
-            return None
-        e = versions[-1]
-        return Commit(e.seq, e.label, e.path, e.n_rows)
+    @staticmethod
+    def _commit(entry) -> Commit:
+        return Commit(entry.seq, entry.label, entry.path, entry.n_rows, entry.table or MAIN)
 
-    def read_current(self) -> DataFrame:
-        c = self.current()
+    def read_current(self, table: str = MAIN) -> DataFrame:
+        c = self.current(table)
         if c is None:
             raise SnapshotError(f"{self.root} has no committed version")
         return self.spark.read.parquet(c.path)
 
+    def version(self, which: str | int, table: str = MAIN) -> Commit:
+        """A stored version by the label it was committed or archived under, or by its number."""
+        found = [e for e in self._entries(table) if e.path and which == (e.label if isinstance(which, str) else e.seq)]
+        if not found:
+            raise SnapshotError(f"{self.root} has no version {which!r} of table {table!r}")
+        return self._commit(found[0])
+
+    def read_version(self, which: str | int, table: str = MAIN) -> DataFrame:
+        """The rows of a stored version, current or not."""
+        return self.spark.read.parquet(self.version(which, table).path)
+
     def labels(self) -> set[str]:
         return {e.label for e in self._entries()}
 
-    def _append(self, seq: int, kind: str, label: str, path: str, n_rows: int) -> None:
-        row = [(seq, kind, label, path, n_rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+    def _append(self, entries: list[tuple[int, str, str, str, int, str]]) -> None:
+        """Add (seq, kind, label, path, rows, table) entries: one file, so readers see all of them or none."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(*e[:5], now, e[5]) for e in entries]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
-    def commit(self, df: DataFrame, label: str) -> Commit:
-        """Write ``df`` as a new version, verify its row count and columns, then make it current."""
+    def _next(self, *labels: str) -> int:
+        """The number of the next commit; refuses labels that the log has."""
         entries = self._entries()
-        if any(e.label == label for e in entries):
-            raise SnapshotError(f"label {label!r} is already used in {self.root}")
-        seq = (entries[-1].seq + 1) if entries else 1
+        if used := {e.label for e in entries}.intersection(labels):
+            raise SnapshotError(f"label {min(used)!r} is already used in {self.root}")
+        return max((e.seq for e in entries), default=0) + 1
+
+    def _write(self, df: DataFrame, seq: int, label: str, table: str) -> Commit:
+        """Write a version and verify its columns and rows; no reader sees it yet."""
         # A name of its own for every attempt: what a failed one left behind is in nobody's way.
-        path = f"{self.root}/v{seq:06d}-{label}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/v{seq:06d}-{table}-{label}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
-        n = written.count()
         if written.columns != df.columns:
             raise SnapshotError(f"version {path} has columns {written.columns}, expected {df.columns}")
-        self._append(seq, "version", label, path, n)
-        return Commit(seq, label, path, n)
+        return Commit(seq, label, path, written.count(), table)
+
+    def commit(self, df: DataFrame, label: str) -> Commit:
+        """Write ``df`` as a new version, verify its row count and columns, then make it current."""
+        return self.commit_tables({MAIN: df}, label)[MAIN]
+
+    def commit_tables(self, tables: dict[str, DataFrame], label: str, archive_label: str | None = None) -> dict[str, Commit]:
+        """Write new versions of several tables and make them current together.
 
-    def adopt(self, path: str, label: str) -> Commit:
+        ``archive_label`` names the versions that they replace; a version also keeps the label it came with.
+        """
+        labels = [label, archive_label] if archive_label else [label]
+        seq = self._next(*labels)
+        written = {name: self._write(df, seq, label, name) for name, df in tables.items()}
+        replaced = [c for name in tables if archive_label and (c := self.current(name))]
+        self._append(
+            [(c.seq, "archive", archive_label, c.path, c.n_rows, c.table) for c in replaced]
+            + [(seq, "version", label, c.path, c.n_rows, name) for name, c in written.items()]
+        )
+        return written
+
+    def adopt(self, path: str, label: str, table: str = MAIN) -> Commit:
         """Register an existing, never-modified table at ``path`` as the current version, without a copy."""
-        entries = self._entries()
-        if any(e.label == label for e in entries):
-            raise SnapshotError(f"label {label!r} is already used in {self.root}")
-        seq = (entries[-1].seq + 1) if entries else 1
+        seq = self._next(label)
         n = self.spark.read.parquet(path).count()
-        self._append(seq, "version", label, path, n)
-        return Commit(seq, label, path, n)
+        self._append([(seq, "version", label, path, n, table)])
+        return Commit(seq, label, path, n, table)
 
     def record(self, label: str, kind: str) -> None:
         """Log a decision that changes no data (such as a rejected edit) under ``label``."""
-        entries = self._entries()
-        if any(e.label == label for e in entries):
-            raise SnapshotError(f"label {label!r} is already used in {self.root}")
-        seq = (entries[-1].seq + 1) if entries else 1
-        self._append(seq, kind, label, "", 0)
+        self._append([(self._next(label), kind, label, "", 0, MAIN)])
+
+    def restore(self, which: str | int, label: str, table: str = MAIN) -> Commit:
+        """Make an older version current again, as a new entry under ``label``; the replaced one stays readable.
+
+        The version is read and counted before the pointer moves. An unknown version, an empty one, or one whose rows
+        are not all there is refused, and nothing changes. Its files are used as they are, without a copy.
+        """
+        seq, old = self._next(label), self.version(which, table)
+        n = self.spark.read.parquet(old.path).count()
+        if n == 0 or n != old.n_rows:
+            raise SnapshotError(f"version {which!r} has {n} rows, {old.n_rows} were written; the table stays as it is")
+        self._append([(seq, "version", label, old.path, n, table)])
+        return Commit(seq, label, old.path, n, table)
 
     def archive_and_replace(self, staged: DataFrame, label: str, new_label: str | None = None) -> Commit:
         """Keep the current version under ``label`` and make ``staged`` current.
 
         Refuses empty input and a label already used. The staged rows are
-        written and verified before the pointer moves, so a failure leaves the
-        current version unchanged.
+        written and verified before the log changes, so a failure leaves the
+        current version and both labels free for another try.
         """
-        if staged.limit(1).count() == 0:
+        if staged.isEmpty():
             raise SnapshotError("refusing to replace the table with an empty input")
-        labels = self.labels()
-        if label in labels:
-            raise SnapshotError(f"archive label {label!r} is already used")
-        current = self.current()
-        new_label = new_label or f"{label}-replacement"
-        if new_label in labels:
-            raise SnapshotError(f"label {new_label!r} is already used")
-        if current is not None:
-            self._append(current.seq, "archive", label, current.path, current.n_rows)
-        return self.commit(staged, new_label)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        return self.commit_tables({MAIN: staged}, new_label or f"{label}-replacement", label)[MAIN]
 
 
 def validate_replacement(spark: SparkSession, live_path: str, staged_path: str) -> DataFrame:
@@ -185,3 +214,15 @@ def validate_replacement(spark: SparkSession, live_path: str, staged_path: str)
 def exit_status(report: DataFrame) -> int:
     """Exit status of a validate-only run: 0 when valid, 4 when not."""
     return 0 if report.select(F.col("valid")).first()[0] else 4
+
+
+def main(arguments: list[str]) -> int:
+    """Validate-only run: ``python -m refcurate.sources.snapshots LIVE STAGED`` prints the report and exits with 0 or 4."""
+    spark = SparkSession.builder.appName("validate-replacement").getOrCreate()
+    report = validate_replacement(spark, *arguments)
+    print(report.toJSON().first())
+    return exit_status(report)
+
+
+if __name__ == "__main__":
+    sys.exit(main(sys.argv[1:]))

@@ -1,11 +1,8 @@
 """Spreadsheet workbooks (.xlsx) read on executors, every cell as text.
 
-Spark lists and loads the files (``binaryFile``); each workbook is unpacked in
-the task that reads it, with ``zipfile`` and ``xml.etree`` from the standard
-library: shared strings, then one sheet's cells by their references. Only cell
-text is read; formulas give their cached values and styles are ignored. Each
-output row carries its file name and 1-based row number, so the header of
-every file is its row 1.
+A workbook is one row: its name and its bytes. The task that holds it unpacks one sheet with ``zipfile`` and an
+incremental XML parser from the standard library. Only cell text is read; formulas give their cached values and
+styles are ignored. Each file has a header of its own, and an unreadable file gives its fault instead of rows.
 """
 
 from __future__ import annotations
@@ -13,118 +10,158 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_PKG_REL = {"r": "http://schemas.openxmlformats.org/package/2006/relationships"}
-
-WORKBOOK_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("row_number", T.LongType()),
-        T.StructField("cells", T.ArrayType(T.StringType())),
-    ]
+
+SHEETS = pa.schema([
+    ("file_name", pa.string()), ("row_number", pa.int64()), ("cells", pa.map_(pa.string(), pa.string())), ("dropped", pa.list_(pa.string())),
+    ("fault", pa.string()),
+])
+#: Sheet rows that are passed on at once.
+AT_ONCE = 2_000
+#: What reading a damaged or foreign file can raise.
+FAULTS = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, IndexError, ValueError, TypeError, AttributeError, NotImplementedError,
+    RuntimeError,
 )
 
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    index = 0
-    for ch in letters:
-        index = index * 26 + (ord(ch) - 64)
-    return index - 1
+def _name(node: ElementTree.Element) -> str:
+    return node.tag.rpartition("}")[2]
+
+
+def _attribute(node: ElementTree.Element, name: str) -> str | None:
+    return next((value for key, value in node.items() if key.rpartition("}")[2] == name), None)
+
 
+def _text(node: ElementTree.Element) -> str:
+    """The text of a shared or inline string, with all its formatted runs; reading aids are left out."""
+    return "".join("".join(t.text or "" for t in part.iter() if _name(t) == "t") for part in node if _name(part) != "rPh")
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+def plain_number(text: str) -> str:
+    """A number as stored in a sheet in plain decimal digits, without needless zeros."""
+    if re.fullmatch(r"-?[0-9]+", text):
+        return str(int(text)) if len(text) < 4000 else text
+    number = format(Decimal(repr(float(text))), "f")
+    number = number.rstrip("0").rstrip(".") if "." in number else number
+    return "0" if number == "-0" else number
+
+
+def _column(reference: str | None, after: int) -> int:
+    """Column number of a cell reference such as ``AB12``; a cell without one follows the last."""
+    number = 0
+    for letter in re.match(r"[A-Z]*", reference or "")[0]:
+        number = number * 26 + ord(letter) - 64
+    return number - 1 if number else after + 1
 
 
 def _sheet_path(book: zipfile.ZipFile, sheet: int) -> str:
-    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    sheets = workbook.find("m:sheets", _NS)
-    rel_id = sheets[sheet].get(f"{{{_REL_NS}}}id")
-    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("r:Relationship", _PKG_REL):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    raise ValueError(f"sheet {sheet} not found")
-
-
-def workbook_rows(content: bytes, sheet: int = 0) -> list[tuple[int, list[str | None]]]:
-    """(row number, cell texts) of one sheet of an .xlsx file; empty cells are NULL."""
+    """The file of a sheet, counted in the workbook's own order."""
+    sheets = [node for node in ElementTree.fromstring(book.read("xl/workbook.xml")).iter() if _name(node) == "sheet"]
+    wanted = _attribute(sheets[sheet], "id")
+    relations = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    target = next(node.get("Target") for node in relations if node.get("Id") == wanted)
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def _cell(node: ElementTree.Element, shared: list[str]) -> str | None:
+    kind = node.get("t")
+    if kind == "inlineStr":
+        return next((_text(part) for part in node if _name(part) == "is"), None) or None
+    value = next((part.text for part in node if _name(part) == "v"), None)
+    if value is None:
+        return None
+    if kind == "s":
+        return shared[int(value)] or None
+    if kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
+    return plain_number(value) if kind in (None, "n") else value or None
+
+
+def sheet_rows(content: bytes, sheet: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
+    """Row number and filled cells by column, of every row of a sheet that has any; rows are read one at a time."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
-            root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        sheet_xml = ElementTree.fromstring(book.read(_sheet_path(book, sheet)))
-    rows = []
-    for row in sheet_xml.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                value = _text(c)
-            else:
-                v = c.find("m:v", _NS)
-                value = None if v is None else v.text
-                if kind == "s" and value is not None:
-                    value = shared[int(value)]
-                elif kind == "b" and value is not None:
-                    value = "TRUE" if value == "1" else "FALSE"
-            cells[_column_index(c.get("r"))] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
-    return rows
-
-
-def _decode(sheet: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shared = [_text(node) for node in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+        with book.open(_sheet_path(book, sheet)) as source:
+            number, table = 0, None
+            for event, node in ElementTree.iterparse(source, events=("start", "end")):
+                if event == "start":
+                    table = node if _name(node) == "sheetData" else table
+                elif _name(node) == "row":
+                    number, column, cells = int(node.get("r") or number + 1), -1, {}
+                    for cell in node:
+                        column = _column(cell.get("r"), column)
+                        if value := _cell(cell, shared):
+                            cells[column] = value
+                    if cells:
+                        yield number, cells
+                    table.clear()
+
+
+def header_name(text: str) -> str:
+    """Column name of a sheet header: trimmed, in lower case, each space a ``_``."""
+    return text.strip().lower().replace(" ", "_")
+
+
+def _read(columns: Sequence[str], sheet: int):
+    wanted = set(columns)
+
+    def rows_of(name: str, content: bytes) -> Iterator[dict]:
+        for _ in sheet_rows(content, sheet):  # a fault further down must show before the first row is passed on
+            pass
+        header = next((cells for number, cells in sheet_rows(content, sheet) if number == 1), {})
+        places: dict[str, int] = {}
+        for place in sorted(header):
+            places.setdefault(header_name(header[place]), place)
+        known = {column: place for column, place in places.items() if column in wanted}
+        yield {"file_name": name, "cells": [(column, None) for column in known], "dropped": [c for c in places if c not in wanted]}
+        for number, cells in sheet_rows(content, sheet):
+            if number > 1:
+                yield {"file_name": name, "row_number": number, "cells": [(column, cells.get(place)) for column, place in known.items()]}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, numbers, cells = [], [], []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = path.rsplit("/", 1)[-1]
-                for number, values in workbook_rows(content, sheet):
-                    names.append(name)
-                    numbers.append(number)
-                    cells.append(values)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array(numbers, pa.int64()), pa.array(cells, pa.list_(pa.string()))],
-                schema=pa.schema([("file_name", pa.string()), ("row_number", pa.int64()), ("cells", pa.list_(pa.string()))]),
-            )
-
-    return run
-
-
-def read_workbooks(spark: SparkSession, path: str, sheet: int = 0) -> DataFrame:
-    """Every row of one sheet of each workbook under ``path`` (a folder or glob): file name, row number, cells."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    return files.mapInArrow(_decode(sheet), WORKBOOK_SCHEMA)
-
-
-def read_edited_workbooks(spark: SparkSession, path: str, sheet: int = 0) -> DataFrame:
-    """Edited copies of the list delivered as workbooks: text cells under normalised headers."""
-    from refcurate.operators.clean import first_of_repeated, normalize_header
-
-    table = with_header(read_workbooks(spark, path, sheet)).drop("file_name", "row_number")
-    names = [normalize_header(c) for c in table.columns]
-    keep, _ = first_of_repeated(names)
-    return table.select(*[F.col(f"`{table.columns[i]}`").alias(names[i]) for i in keep])
-
-
-def with_header(rows: DataFrame) -> DataFrame:
-    """Columns named by each file's row 1 (all files must share it); one row per later row, as text."""
-    header = rows.filter(F.col("row_number") == 1).select("cells").first()
-    if header is None:
-        return rows.sparkSession.createDataFrame([], "file_name string, row_number long")
-    names = [h or f"_c{i}" for i, h in enumerate(header[0])]
-    body = rows.filter(F.col("row_number") > 1)
-    return body.select("file_name", "row_number", *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)])
+            for name, content in zip(batch["file_name"], batch["content"], strict=True):
+                rows = rows_of(name.as_py(), content.as_py() or b"")
+                try:
+                    first = next(rows)
+                except FAULTS as fault:
+                    rows, first = iter(()), {"file_name": name.as_py(), "fault": f"{type(fault).__name__}: {fault}"}
+                some = [first, *islice(rows, AT_ONCE)]
+                while some:
+                    yield pa.RecordBatch.from_pylist([dict.fromkeys(SHEETS.names) | row for row in some], SHEETS)
+                    some = list(islice(rows, AT_ONCE))
+
+    return read
+
+
+def read_sheets(files: DataFrame, columns: Sequence[str], sheet: int = 0) -> DataFrame:
+    """One sheet of each workbook in ``files`` (``file_name, content``): ``file_name, row_number, cells, dropped, fault``.
+
+    Row 1 of a sheet is its header. ``cells`` maps those of ``columns`` that the header has to the texts of a row, empty
+    ones NULL. Each file also has one row without ``row_number``: its ``fault`` if it is unreadable, else the headers
+    that were ``dropped``. Rows without any text are left out. A task holds one workbook, unpacked row by row.
+    """
+    kinds = "file_name string, row_number long, cells map<string, string>, dropped array<string>, fault string"
+    return files.select("file_name", "content").mapInArrow(_read(columns, sheet), kinds)
+
+
+def sheet_table(sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of ``read_sheets`` with one text column for each of ``columns``."""
+    return sheets.filter(F.col("row_number").isNotNull()).select("file_name", "row_number", *[F.col("cells")[c].alias(c) for c in columns])
+
+
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The workbooks under ``path`` (a folder or pattern) as ``file_name, content``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")

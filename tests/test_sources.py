@@ -14,7 +14,8 @@ from decimal import Decimal
 import pytest
 
 from refcurate.plans.ingest import LoadError, ingest_edited_copy, new_store_from
-from refcurate.sources.readers import import_feed, read_delimited, read_request_files
+from refcurate.sources.readers import import_feed, read_delimited
+from refcurate.sources.request_files import read_request_files, whole_files
 from refcurate.sources.snapshots import SnapshotError, SnapshotStore, exit_status, validate_replacement
 from refcurate.sources.writers import write_release_csv, write_sql_dump
 
@@ -103,7 +104,7 @@ def test_read_request_files_numbers_records_in_file_order(spark):
     # Made-up requests; keys in another order and a JSON empty string, which reads as NULL.
     with open(os.path.join(folder, "7.json"), "w", encoding="utf-8") as f:
         json.dump([{"taxon_name": "Z", "action": "add", "taxon_id": ""}, {"taxon_id": "u9", "action": "delete", "taxon_name": None}], f)
-    rows = read_request_files(spark, os.path.join(folder, "*.csv"), os.path.join(folder, "*.json"), columns)
+    rows = read_request_files(whole_files(spark, folder), columns)
     got = sorted((r.batch_id, r.seq, r.action, r.taxon_id, r.taxon_name) for r in rows.collect())
     assert got == [
         (4, 1, "add", "u1", "A, b"),
@@ -185,16 +186,14 @@ def _tiny_workbook(path: str) -> None:
 
 
 def test_read_workbooks_cells_as_text(spark):
-    from refcurate.sources.workbooks import read_workbooks, with_header
+    from refcurate.sources.workbooks import read_sheets, sheet_table, workbook_files
 
     folder = _new_dir()
     _tiny_workbook(os.path.join(folder, "edited.xlsx"))
-    rows = read_workbooks(spark, folder)
-    got = sorted((r.row_number, r.cells) for r in rows.collect())
-    assert got == [(1, ["TAXON ID", "TAXON NAME", "FLAG"]), (2, ["12", 'Émeu "big"', "TRUE"]), (3, ["u3"])]
-    table = with_header(rows)
-    assert table.columns == ["file_name", "row_number", "TAXON ID", "TAXON NAME", "FLAG"]
-    assert sorted((r["TAXON ID"], r["FLAG"]) for r in table.collect()) == [("12", "TRUE"), ("u3", None)]
+    sheets = read_sheets(workbook_files(spark, folder), ["flag", "taxon_id", "population"])
+    assert [r.dropped for r in sheets.filter("row_number is null").collect()] == [["taxon_name"]]
+    got = [tuple(r) for r in sheet_table(sheets, ["taxon_id", "population", "flag"]).orderBy("row_number").collect()]
+    assert got == [("edited.xlsx", 2, "12", None, "TRUE"), ("edited.xlsx", 3, "u3", None, None)]
 
 
 def test_ingest_from_a_workbook(spark, small_dir):
