@@ -70,6 +70,31 @@ def cascade_match(feed: DataFrame, taxa: DataFrame, source: str = "taxon_scienti
     )
 
 
+def nearest_names(wanted: DataFrame, names: DataFrame, most: int = 2) -> DataFrame:
+    """For each text in ``wanted.wanted``, the texts of ``names.name`` at its least edit distance, if that is ``most`` or less.
+
+    Both sides hold each text once, in the case that counts. Returns ``wanted, name, distance``. A name is cut into
+    ``most + 1`` parts. Whatever ``most`` edits do to it, one part stays whole and moves by ``most`` places at most, so texts that near
+    share a part of equal length there: an equi-join on parts finds every pair, and only these are measured.
+    """
+    cuts = most + 1
+    size, part = F.length("name"), F.col("_i")
+    start = F.floor(part * size / cuts).cast("int")
+    length = (F.floor((part + 1) * size / cuts) - start).cast("int")
+    parts = names.withColumn("_i", F.explode(F.array(*map(F.lit, range(cuts))))).select("name", size.alias("_size"), "_i", F.substr("name", start + 1, length).alias("_part"))
+
+    sizes = F.explode(F.sequence(F.greatest(F.length("wanted") - most, F.lit(0)), F.length("wanted") + most)).alias("_size")
+    asked = wanted.select("wanted", sizes).withColumn("_i", F.explode(F.array(*map(F.lit, range(cuts)))))
+    start = F.floor(part * F.col("_size") / cuts).cast("int")
+    length = (F.floor((part + 1) * F.col("_size") / cuts) - start).cast("int")
+    asked = asked.withColumn("_at", F.explode(F.sequence(F.greatest(start - most, F.lit(0)), start + most)))
+    asked = asked.select("wanted", "_size", "_i", F.substr("wanted", F.col("_at") + 1, length).alias("_part")).distinct()
+    near = asked.join(parts, ["_size", "_i", "_part"]).select("wanted", "name").distinct()
+    near = near.withColumn("distance", F.levenshtein("wanted", "name", most)).filter("distance >= 0")
+    least = near.groupBy("wanted").agg(F.min("distance").alias("distance"))
+    return near.join(least, ["wanted", "distance"]).select("wanted", "name", "distance")
+
+
 def match_crosstab(matched: DataFrame, by: Sequence[str] = ("taxonomic_order", "family")) -> DataFrame:
     """Per group: matches per stage, unmatched rows and total (a partial aggregate)."""
     m = F.col("matched_on")

@@ -327,9 +327,13 @@ def running_count_and_max(
     )
 
 
-def in_list_order(df: DataFrame, sort: str = "taxon_sort", key: str = "taxon_id") -> DataFrame:
-    """Sort by list position with NULL positions last (Spark's default puts NULL first)."""
-    return df.orderBy(*list_order(sort, key))
+def positions_from(df: DataFrame, source: DataFrame, key: str = "taxon_id", sort: str = "taxon_sort") -> DataFrame:
+    """Add the list position ``sort`` that each row's key has in ``source``; NULL where it has none.
+
+    ``source`` holds each key once. Only its keys and positions are joined.
+    """
+    places = source.select(F.col(key).alias("_placed_key"), sort)
+    return df.join(places, F.col(key) == F.col("_placed_key"), "left").drop("_placed_key")
 
 
 def sample_keys(df: DataFrame, key: str, n: int = 20) -> DataFrame:

@@ -123,6 +123,30 @@ def resolve_classes(taxa: DataFrame, classes: DataFrame, cols: Sequence[str] = (
     return out
 
 
+#: Assessment periods and the status column of each.
+PERIODS = {"1990": "aust_rli_1990", "2000": "aust_rli_2000", "2010": "aust_rli_2010", "current": "aust_rli"}
+EXTINCT = 5
+
+
+def red_list_index(taxa: DataFrame, lut: DataFrame, group: str = "bird_group") -> DataFrame:
+    """``scope, group, period, n_taxa, red_list_index``: one minus the mean risk weight as a share of ``EXTINCT``.
+
+    Counted are ultrataxa with a known status in every period that were not extinct in the first. All periods and both
+    scopes come from one pass: the weights are summed side by side over grouping sets, and then turned into rows.
+    """
+    counted = taxa.filter((F.col("is_ultrataxon") == 1) & (F.col(PERIODS["1990"]) != EXTINCT))
+    known = bounded_broadcast(lut.select(F.col("id").alias("_id")).distinct())
+    for column in PERIODS.values():
+        counted = counted.join(known, F.col(column) == F.col("_id"), "left_semi")
+    sums = counted.groupingSets([[group], []], group).agg(
+        F.grouping(group).alias("_all"), F.count("*").alias("n_taxa"), *[F.sum(column).alias(period) for period, column in PERIODS.items()]
+    )
+    rows = F.explode(F.array(*[F.struct(F.lit(period).alias("period"), F.col(f"`{period}`").alias("weight")) for period in PERIODS]))
+    scope = F.when(F.col("_all") == 1, "all").otherwise(group)
+    index = 1 - F.col("_p.weight") / (EXTINCT * F.col("n_taxa"))
+    return sums.withColumn("_p", rows).select(scope.alias("scope"), group, "_p.period", "n_taxa", index.cast("double").alias("red_list_index"))
+
+
 def next_id(df: DataFrame, col: str, ranges: Sequence[tuple[int, int]]) -> DataFrame:
     """Per inclusive range: the highest value in it plus one, NULL when the range holds none (one pass)."""
     maxima = df.agg(

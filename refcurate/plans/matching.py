@@ -14,7 +14,7 @@ from refcurate.operators.clean import merge_ratings
 from refcurate.operators.lookup import lookup_values
 from refcurate.operators.ordering import dense_ids, sample_keys
 from refcurate.operators.quality import padded_rows
-from refcurate.plans.common import commit_master
+from refcurate.plans.common import commit_master, stored
 from refcurate.session import read_table, scratch_dir
 from refcurate.sources.writers import write_csv
 
@@ -40,6 +40,19 @@ def match_outside_feed(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def suggest_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest scientific names of the list for feed names that no match stage could place; names without any are listed."""
+    names = matched_feed(spark, folder).filter("matched_on is null and cleaned_name is not null").groupBy("cleaned_name").agg(F.count("*").alias("n_rows"))
+    names = stored(names.withColumn("wanted", F.lower("cleaned_name")), "unmatched-names")
+    taxa = read_table(spark, folder, "taxa").filter("taxon_scientific_name is not null").select("taxon_id", "taxon_scientific_name")
+    taxa = taxa.withColumn("name", F.lower("taxon_scientific_name"))
+    near = stored(matching.nearest_names(names.select("wanted").distinct(), taxa.select("name").distinct()), "near-names")
+    out = scratch_dir(spark, "names-without-suggestion")
+    names.join(near, "wanted", "left_anti").select("cleaned_name", "n_rows").write.parquet(out)
+    log.info("unmatched names without a suggestion are in %s", out)
+    return near.join(names, "wanted").join(taxa, "name").select("cleaned_name", "taxon_id", "taxon_scientific_name", "distance", "n_rows")
+
+
 MATCH_OUTSIDE_FEED_SQL = f"""
 WITH f AS (SELECT f.*, {_SQL_CLEAN} AS cleaned_name FROM feed f),
 s1 AS (SELECT taxon_name AS k, arg_min_null(taxon_id, (taxon_sort IS NULL, taxon_sort, taxon_id)) AS id,

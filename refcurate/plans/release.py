@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refcurate.operators.exports import change_sidecar, core_export, extended_export, status_listing
 from refcurate.operators.ordering import with_position
-from refcurate.operators.quality import quality_summary
+from refcurate.operators.quality import missing_rows, quality_bundle, quality_summary
 from refcurate.session import read_table, scratch_dir
-from refcurate.plans.quality import ROW_FLAGS_SQL
+from refcurate.plans.quality import COMPLETENESS_SQL, COVERAGE_SQL, QUALITY_REPORT_SQL, ROW_FLAGS_SQL
 from refcurate.sources.writers import (
     insert_statements,
     release_csv_header,
@@ -36,8 +36,12 @@ class Release:
     core: DataFrame
 
 
-def publish_release(taxa: DataFrame, lut: DataFrame, folder: str, table: str = "taxa") -> Release:
-    """Write a full release of ``taxa`` into ``folder`` and return the core export."""
+def publish_release(taxa: DataFrame, lut: DataFrame, folder: str, table: str = "taxa", full_report: bool = False) -> Release:
+    """Write a full release of ``taxa`` into ``folder`` and return the core export.
+
+    ``full_report`` adds the whole quality bundle, and the taxa that lack an external id or a required status. A
+    failed check is reported and does not stop the release.
+    """
     spark = taxa.sparkSession
     taxa.write.mode("errorifexists").parquet(f"{folder}/snapshot")
     snap = spark.read.parquet(f"{folder}/snapshot")
@@ -52,6 +56,11 @@ def publish_release(taxa: DataFrame, lut: DataFrame, folder: str, table: str = "
         lambda: write_sql_dump(snap, table, f"{folder}/sql_dump", ["taxon_sort", "taxon_id"]),
         lambda: write_csv(quality_summary(snap, lut), f"{folder}/quality_csv"),
     ]
+    if full_report:
+        outputs += [
+            lambda: quality_bundle(snap, lut).write.parquet(f"{folder}/quality_report"),
+            lambda: write_release_csv(missing_rows(snap), f"{folder}/missing_csv"),
+        ]
     # The files depend only on the pinned snapshot, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         for done in [pool.submit(write) for write in outputs]:
@@ -66,6 +75,13 @@ def build_release(spark: SparkSession, folder: str) -> DataFrame:
     return publish_release(taxa, lut, scratch_dir(spark, "release")).core
 
 
+def quality_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a release with its full quality bundle, and return the bundle."""
+    out = scratch_dir(spark, "release")
+    publish_release(read_table(spark, folder, "taxa"), read_table(spark, folder, "lut_rli"), out, full_report=True)
+    return spark.read.parquet(f"{out}/quality_report")
+
+
 def core_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The core export alone (no files written)."""
     return core_export(read_table(spark, folder, "taxa"), read_table(spark, folder, "lut_rli"))
@@ -105,6 +121,15 @@ def sql_dump_rows(spark: SparkSession, folder: str) -> DataFrame:
     return insert_statements(taxa, "taxa", keep=["taxon_id"])
 
 
+QUALITY_COMPLETENESS_REPORT_SQL = f"""
+WITH t AS (SELECT count(*) AS total_rows, count(avibase_id) AS with_id, count(aust_rli) AS with_rli FROM taxa)
+SELECT 'completeness' AS section, column_name AS item, c.total_rows, null_count AS n, pct_complete AS pct, NULL::VARCHAR AS status FROM ({COMPLETENESS_SQL}) c
+UNION ALL SELECT 'coverage', measure, total_rows, n, pct, NULL FROM ({COVERAGE_SQL}), t
+UNION ALL SELECT 'verdict', "check", total_rows,
+       CASE "check" WHEN 'avibase_coverage' THEN with_id WHEN 'rli_current_coverage' THEN with_rli ELSE value::BIGINT END,
+       CASE WHEN "check" IN ('avibase_coverage', 'rli_current_coverage') THEN value END, status FROM ({QUALITY_REPORT_SQL}), t
+"""
+
 # Core columns in SQL, shared by the statements below.
 _CORE_SELECT = """
 t.taxon_sort, t.is_ultrataxon, t.taxon_level, t.sp_id, t.taxon_id, t.taxon_name, t.taxon_scientific_name,

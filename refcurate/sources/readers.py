@@ -8,6 +8,7 @@ and types are inferred with one aggregate pass.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refcurate.functions.text import blank_to_null
-from refcurate.operators.clean import column_names, first_of_repeated, normalize_header
+from refcurate.operators.clean import column_names, first_of_repeated, normalize_header, with_aliases
 
 log = logging.getLogger(__name__)
 
@@ -53,18 +54,21 @@ def read_delimited(
 
 @dataclass
 class Imported:
-    """An outside list loaded from CSV: the rows, their count and the repeated headers dropped."""
+    """An outside list loaded from CSV: the rows, their count, the repeated headers dropped and the name of each header."""
 
     rows: DataFrame
     n_rows: int
     repeated: list[str]
+    names: list[tuple[str, str]]
 
 
 _INT_TEXT = r"^[+-]?[0-9]+\z"
 _DEC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def import_feed(spark: SparkSession, path: str, multi_line: bool = True) -> Imported:
+def import_feed(
+    spark: SparkSession, path: str, multi_line: bool = True, aliases: Mapping[str, str] | None = None, known: Iterable[str] = ()
+) -> Imported:
     """Load a CSV of unknown shape: sanitise headers, keep the first of repeated columns,
     infer bigint, decimal(38,10) or text per column, and count the rows.
 
@@ -72,12 +76,14 @@ def import_feed(spark: SparkSession, path: str, multi_line: bool = True) -> Impo
     positional names, so repeated or odd headers cannot clash. One aggregate
     pass decides each column's type: a column with values that all parse as
     integers is bigint, else if all parse as decimals decimal(38,10), else
-    text kept exactly. Empty values are NULL in typed columns.
+    text kept exactly. Empty values are NULL in typed columns. ``aliases`` renames sanitised headers to columns in
+    ``known`` that no earlier header has.
     """
     raw_header = (
         spark.read.option("header", False).option("multiLine", multi_line).option("escape", '"').csv(path).first()
     )
-    names = column_names(raw_header)
+    names = with_aliases(column_names(raw_header), aliases or {}, known)
+    log.info("headers and their names: %s", list(zip(raw_header, names)))
     keep, repeated = first_of_repeated(names)
     if repeated:
         log.warning("repeated headers, keeping the first of each: %s", sorted(set(repeated)))
@@ -119,7 +125,7 @@ def import_feed(spark: SparkSession, path: str, multi_line: bool = True) -> Impo
         else:
             typed.append(F.col(c))
     log.info("loaded %d rows from %s", stats["_rows"], path)
-    return Imported(text.select(*typed), stats["_rows"], repeated)
+    return Imported(text.select(*typed), stats["_rows"], repeated, list(zip(raw_header, names)))
 
 
 def read_edited_copy(spark: SparkSession, path: str) -> DataFrame:
