@@ -41,9 +41,9 @@ def test_aliases_take_free_known_names():
     assert with_aliases(names, aliases, ["taxon_sort", "name", "level"]) == ["taxon_id", "taxon_sort", "name", "english", "level", "rank2"]
 
 
-def test_side_tables_change_ids_only(spark, small_dir, tmp_path):
-    old, new, *_ = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("taxa", "taxa_old"))
-    tables = {name: spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")) for name in SIDE_TABLES}
+def test_side_tables_change_ids_only(spark, odd_dir, tmp_path):
+    old, new, *_ = (spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")) for t in ("taxa", "taxa_old"))
+    tables = {name: spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")) for name in SIDE_TABLES}
     store = SnapshotStore(spark, str(tmp_path))
     report = rekey_tables(tables, old, new, store, "new-edition")
     moved = {r.taxon_id: r.new_taxon_id for r in report.filter("outcome = 'moved'").collect()}
