@@ -140,16 +140,21 @@ def test_parts_of_a_long_text_hold_every_string_once(monkeypatch):
 
 
 def test_model_probabilities_sum_to_one():
-    import pandas as pd
-
     text = "".join(Random(9).choices("ab", k=5000))  # all n-grams of two letters occur, so little is left for others
     codes = np.unique(quality_rules.ngram_codes(np.frombuffer(text.encode(), np.uint8)), return_counts=True)
-    model = quality_rules.kneser_ney(pd.DataFrame({"lang": "x", "code": codes[0].astype(int), "n": codes[1]})).iloc[0]
-    keys, logs = np.frombuffer(model.codes, "<u4"), np.frombuffer(model.logs, "<f4")
+    model = quality_rules.kneser_ney(pa.table({"lang": ["x"] * len(codes[0]), "code": codes[0].astype(np.int32), "n": codes[1]})).to_pylist()[0]
+    keys, logs = np.frombuffer(model["codes"], "<u4"), np.frombuffer(model["logs"], "<f4")
     sums = np.bincount(np.unique(keys >> 6, return_inverse=True)[1], np.exp(logs))
     assert (np.diff(keys.astype(int)) > 0).all() and (sums <= 1 + 1e-4).all() and (sums > 0.99).all()
 
 
+def test_model_leaves_room_for_unseen_symbols():
+    # Each pair of letters is seen often, so all discounts would be zero; one symbol was never seen.
+    codes = [sum(c << (6 * k) for k, c in enumerate(x)) for x in np.ndindex(3, 3, 3, 3)] + [40 << 18 | 40 << 12 | 40 << 6 | 40]
+    table = pa.table({"lang": ["x"] * len(codes), "code": pa.array(codes, pa.int32()), "n": [9] * (len(codes) - 1) + [0]})
+    assert np.isfinite(np.frombuffer(quality_rules.kneser_ney(table).to_pylist()[0]["logs"], "<f4")).all()
+
+
 def test_secrets(spark, empty):
     # made-up credentials
     texts = ['x token = "abcdef123" Password:short API_KEY=abcdefg', "AKIA" + "A1B2" * 4 + " é " + "0a" * 12, None, "ordinarywordsthatrunonandonandon", "k Zx9Qw3Er7Ty1Ui5Op2As8Df4Gh6Jk0Lz"]
