@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -126,7 +127,10 @@ def normalise_archives(paths: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Read the records of normalised archives through their indexes: type, ids, digest, length and payload."""
+    """Read the records of normalised archives through their indexes: type, ids, digest, length and payload.
+
+    Length and digest of a response are those of the payload as read; if its headers say otherwise, the archive is damaged.
+    """
     columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload string"
 
     def page(name: str | None) -> int | None:
@@ -143,9 +147,12 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 for offset, length, _ in (entry.split(" ", 2) for entry in entries):
                     headers, block = parse_record(gzip.decompress(archive.read_at(int(length), int(offset))))
                     kind, payload = headers["WARC-Type"], block.partition(b"\r\n\r\n")[2]
+                    size, digest = int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"].partition(":")[2]
+                    if kind == "response" and (size, digest) != (len(payload), hashlib.sha256(payload).hexdigest()):
+                        raise ValueError(f"{path}: the payload of {headers['WARC-Record-ID']} is damaged")
                     rows.append((
-                        page(headers["WARC-Record-ID"]), int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"].partition(":")[2],
-                        kind, page(headers.get("WARC-Refers-To")), payload.decode() if kind == "response" else None,
+                        page(headers["WARC-Record-ID"]), size, digest, kind, page(headers.get("WARC-Refers-To")),
+                        payload.decode() if kind == "response" else None,
                     ))
                     held += len(block)
                     if held > 8 * CHUNK:

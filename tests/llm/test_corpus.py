@@ -166,6 +166,14 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty).isEmpty()
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+def test_secrets_of_one_case(spark, letters):
+    # made-up keys of digits and letters of one case; the limit on false finds lets 94 in 100 of this length through
+    keys = ["".join(Random(seed).choices(letters + "0123456789", k=32)) for seed in range(300)]
+    got = by_id(secrets.find_secrets(spark.createDataFrame([(i, f"the key {x} works") for i, x in enumerate(keys)], "doc_id long, text string")))
+    assert sum([keys[i]] == [f"the key {keys[i]} works"[s.start : s.end] for s in r.spans] for i, r in got.items()) >= 270
+
+
 def test_secrets_after_names(spark):
     # made-up credentials
     values = ["".join(Random(seed).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=n)) for seed, n in ((3, 40), (2, 86))]
