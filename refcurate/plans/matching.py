@@ -124,8 +124,9 @@ def flag_non_breeding(spark: SparkSession, folder: str) -> DataFrame:
     """Taxa an outside trait list calls non-breeding only (common name first, scientific name as fallback);
     the flag is written onto a new version of the master list."""
     taxa = read_table(spark, folder, "taxa")
-    flagged = matching.flag_by_fallback(taxa, read_table(spark, folder, "traits"))
-    return commit_master(spark, folder, flagged, "non-breeding").select("taxon_id", "non_breeding")
+    names = taxa.select("taxon_id", "taxon_name", "taxon_scientific_name")
+    flags = matching.flag_by_fallback(names, read_table(spark, folder, "traits")).select("taxon_id", "non_breeding")
+    return commit_master(spark, folder, taxa.join(flags, "taxon_id"), "non-breeding").select("taxon_id", "non_breeding")
 
 
 FLAG_NON_BREEDING_SQL = """

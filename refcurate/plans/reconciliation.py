@@ -27,8 +27,9 @@ def reconcile_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Seven drift flags on every row of the current edition, written onto a new version of the list;
     the sum of each flag is logged (NULL when never set)."""
     taxa = read_table(spark, folder, "taxa")
-    flagged = reconcile.drift_flags(taxa, read_table(spark, folder, "taxa_old"), keep=taxa.columns)
-    stored = commit_master(spark, folder, flagged, "drift-flags")
+    # Ids and names alone go through the flag joins; the list's other columns are shuffled once, by id.
+    flags = reconcile.drift_flags(taxa, read_table(spark, folder, "taxa_old"))
+    stored = commit_master(spark, folder, taxa.join(flags, "taxon_id").select(*taxa.columns, *FLAGS), "drift-flags")
     log.info("drift flag totals: %s", reconcile.flag_totals(stored, FLAGS).first().asDict())
     return stored.select("taxon_id", *FLAGS)
 
