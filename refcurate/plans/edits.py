@@ -61,7 +61,7 @@ def delete_taxa(spark: SparkSession, folder: str) -> DataFrame:
     log.info("delete batches %s; every request with its decision and reason is in %s", {r.committed: r.n for r in batches}, report)
     after = edits.delete_and_close(taxa, checked)
     # The input list stores no flags, so they are derived for the whole new list (one join);
-    # a list that stores them would use refresh_flags and touch only the affected species.
+    # a list that keeps them as a table in parts (plans.row_flags) rewrites only the affected ones.
     new_list = derive_row_flags(after)
     store = SnapshotStore(spark, scratch_dir(spark, "master-list"))
     store.adopt(f"{folder}/taxa.parquet", "before-deletes")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from refcurate.functions import clean_name, half_up_percent, strip_white
 from refcurate.operators.clean import column_names, keep_first, normalize_requests, update_from
 from refcurate.operators.edits import allocate_ids, normalized_adds
-from refcurate.operators.flags import derive_row_flags, refresh_flags
+from refcurate.operators.flags import changed_rows, derive_row_flags, refresh_flags
 from refcurate.operators.matching import cascade_match, flag_by_fallback, key_diff, match_rollup
 from refcurate.operators.ordering import running_count_and_max, running_max, running_sum, with_position
 from refcurate.operators.reconcile import changelog, drift_flags, reconcile_codes, row_diff, split_compound_code
@@ -150,7 +150,7 @@ def test_refresh_flags_equals_full_recompute(spark):
         TAXA_DDL,
     )
     stored = derive_row_flags(before).select("taxon_id", "is_core", "ssp_required", "rli_required")
-    got = {tuple(r) for r in refresh_flags(before, stored, after).collect()}
+    got = {tuple(r) for r in refresh_flags(changed_rows(before, after), stored, after).drop("sp_id").collect()}
     want = {tuple(r) for r in derive_row_flags(after).select("taxon_id", "is_core", "ssp_required", "rli_required").collect()}
     assert got == want
 
