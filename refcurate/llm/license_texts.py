@@ -33,6 +33,9 @@ for _id, _name in (
     for _v in ("2.0", "2.5", "3.0", "4.0"):
         NAMES[f"CC-{_id}-{_v}"] = (f"CC {_id} {_v}", f"CC-{_id}-{_v}", f"Creative Commons {_name} {_v}")
 
+#: Choices between licenses that packages state in this form, with or without a tag before them.
+EITHER = ("MIT OR Apache-2.0", "Apache-2.0 OR MIT")
+
 #: Notices of files, full texts of short licenses, and title and opening of long ones.
 TEXTS = {
     "Apache-2.0": (
@@ -118,7 +121,7 @@ def file_header(name: str, version: str) -> tuple[str, str]:
 
 
 def all_templates() -> dict[str, tuple[str, ...]]:
-    """All statements by SPDX id: texts, file headers, ``under the`` with each name, and SPDX tags."""
+    """All statements by SPDX id: texts, file headers, ``under the`` with each name, SPDX tags, and fields of package files."""
     found = {name: list(texts) for name, texts in TEXTS.items()}
     for license_id, names in NAMES.items():
         article = "" if license_id.startswith("CC") else "the "
@@ -131,5 +134,7 @@ def all_templates() -> dict[str, tuple[str, ...]]:
             name = license_id.removeprefix("CC-").rpartition("-")
             found[license_id] += [f"under a [{names[2]}]", f"[creativecommons.org/licenses/{name[0]}/{name[2]}]"]
     for license_id, texts in found.items():
-        texts.append(f"[SPDX-License-Identifier: {license_id}]")
+        short = license_id.removeprefix("LicenseRef-")
+        texts += [f"[SPDX-License-Identifier: {license_id}]", f"[License: {short}]", f"[Licence: {short}]"]
+        texts += [f"[{either}]" for either in EITHER if license_id in either.split(" OR ")]
     return {license_id: tuple(texts) for license_id, texts in found.items()}

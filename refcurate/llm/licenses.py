@@ -78,10 +78,19 @@ def holds(pairs: Sequence[tuple[int, int]], phrases: Sequence[range]) -> bool:
     return all(places.get(b, -1) - places.get(phrase[0], -1) == b - phrase[0] and b in places for phrase in phrases for b in phrase)
 
 
-def best_part(words: Sequence[str], template: Sequence[str], phrases: Sequence[range] = ()) -> tuple[int, int]:
-    """Where a stretch of half again the template's length holds most of its words; those of phrases count first."""
+def good_parts(words: Sequence[str], template: Sequence[str], phrases: Sequence[range], least: float) -> Iterator[tuple[int, int]]:
+    """Where ``words`` may hold the template: the best part, then every other one with enough of its words.
+
+    A stretch of half again the template's length is moved along the text, and the template's words in it are counted;
+    those of phrases count first. The best part has room for inserted words. The others follow the stretch closely,
+    since statements beside each other repeat the words that alignment starts from.
+    """
     wanted, width = Counter(template), len(template) * 3 // 2
     weight = dict.fromkeys(template, 1) | {template[b]: len(template) for phrase in phrases for b in phrase}
+    fixed = sum(map(len, phrases))
+    enough = fixed * len(template) + max(0, least * len(template) - fixed)
+    step = max(1, width // 8)
+    good: dict[int, tuple[int, int]] = {}  # the best score and its place among each ``step`` places
     held: Counter[str] = Counter()
     most, at, score = -1, 0, 0
     for i, word in enumerate(words):
@@ -93,7 +102,11 @@ def best_part(words: Sequence[str], template: Sequence[str], phrases: Sequence[r
             score -= weight[old] * (held[old] < wanted[old])
         if score > most:
             most, at = score, i
-    return max(0, at - 2 * width + 1), min(len(words), at + width)
+        if score >= enough and word in wanted and score > good.get(i // step, (0, 0))[0]:
+            good[i // step] = score, i
+    yield max(0, at - 2 * width + 1), min(len(words), at + width)
+    for _, i in good.values():
+        yield max(0, i - width - step + 1), min(len(words), i + step)
 
 
 def scan(batches: Iterator[pa.RecordBatch], templates: Mapping[str, Sequence[str]], least: float) -> Iterator[pa.RecordBatch]:
@@ -112,11 +125,13 @@ def scan(batches: Iterator[pa.RecordBatch], templates: Mapping[str, Sequence[str
             for at, (name, template, phrases) in enumerate(parts) if present else ():
                 if not needed[at] <= present or len(present & telling[at]) < len(telling[at]) - (1 - least) * len(template):
                     continue  # too many of the template's words are missing
-                a, b = best_part(words, template, phrases)
-                pairs = align(words[a:b], template)
-                coverage = len(pairs) / len(template)
-                if coverage >= least and holds(pairs, phrases) and coverage > best.get(name, {"coverage": 0})["coverage"]:
-                    best[name] = {"license": name, "coverage": coverage, "start": a + pairs[0][0], "end": a + pairs[-1][0] + 1}
+                for a, b in good_parts(words, template, phrases, least):
+                    pairs = align(words[a:b], template)
+                    coverage = len(pairs) / len(template)
+                    if coverage >= least and holds(pairs, phrases):
+                        if coverage > best.get(name, {"coverage": 0})["coverage"]:
+                            best[name] = {"license": name, "coverage": coverage, "start": a + pairs[0][0], "end": a + pairs[-1][0] + 1}
+                        break
             found.append(sorted(best.values(), key=lambda x: (x["start"], x["license"])))
         yield pa.record_batch([batch["doc_id"], pa.array(found, pa.list_(kinds))], ["doc_id", "licenses"])
 
@@ -125,8 +140,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     """Licenses that each document states: ``doc_id`` and ``licenses``, an array of ``license, coverage, start, end``.
 
     A license is found if patience alignment covers at least ``least`` of the words of one of its ``templates`` in
-    order, and all words that the template has in brackets, side by side; ``start`` and ``end`` count words of letters and digits. Of a license stated several times, the fullest statement
-    counts. ``docs`` has ``doc_id, text``; NULL and empty texts state none, repeated rows are scanned alike, and other
+    order, and all words that the template has in brackets, side by side; ``start`` and ``end`` count words of letters and digits. A license
+    stated several times is returned once. ``docs`` has ``doc_id, text``; NULL and empty texts state none, repeated rows are scanned alike, and other
     columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(

@@ -195,6 +195,21 @@ def test_licenses_are_told_apart():
     assert [[x["license"] for x in row] for row in found] == list(cases.values())
 
 
+def test_every_statement_is_looked_at():
+    cases = {
+        "License: MIT released under the terms below. " + invented(7, 40) + " Released under the MIT License. " + invented(8, 9): ["MIT"],
+        "The license. Released under terms, MIT, or under the MIT License as the authors chose.": ["MIT"],
+        "MIT OR Apache-2.0": ["Apache-2.0", "MIT"], "name: made-up\nlicense: mit\n": ["MIT"], 'license = "BSD"': ["LicenseRef-BSD"],
+        "The license under which MIT, the university, works": [], "apache or mit": [],
+    }
+    batch = pa.record_batch([pa.array(range(len(cases))), pa.array(list(cases))], ["doc_id", "text"])
+    found = next(licenses.scan(iter([batch]), licenses.TEMPLATES, 0.8))["licenses"].to_pylist()
+    assert [[x["license"] for x in row] for row in found] == list(cases.values())
+    template, phrases = licenses.parse("under the [MIT License]")
+    text = ("the mit under license " * 20 + "under the mit license " + "license mit the under " * 20).split()
+    assert any(licenses.holds(pairs := licenses.align(text[a:b], template), phrases) and len(pairs) == 4 for a, b in licenses.good_parts(text, template, phrases, 0.8))
+
+
 def test_licenses(spark, empty):
     notice = re.sub(r"[\[\]]", "", licenses.TEMPLATES["MIT"][1])
     texts = [invented(1, 500) + " Licensed under the Apache License, Version 2.0. " + invented(2, 400), notice.replace("granted", "given"), None, "the license", invented(3, 50)]
