@@ -222,22 +222,23 @@ def normalize_key(df: DataFrame, key: str, out: str | None = None) -> DataFrame:
     )
 
 
-def key_diff(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Cleaned keys found on exactly one side, labelled 'left_only' or 'right_only'."""
+def compare_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Every cleaned distinct key of either side once: ``_l`` and ``_r`` hold it where that side has it."""
     lk = normalize_key(left.select(key), key).select(F.col(key).alias("_l")).distinct()
     rk = normalize_key(right.select(key), key).select(F.col(key).alias("_r")).distinct()
-    both = lk.join(rk, F.col("_l") == F.col("_r"), "full_outer")
+    return lk.join(rk, F.col("_l") == F.col("_r"), "full_outer")
+
+
+def key_diff(both: DataFrame, key: str) -> DataFrame:
+    """Of compared keys, those found on exactly one side, labelled 'left_only' or 'right_only'."""
     return both.filter(F.col("_l").isNull() | F.col("_r").isNull()).select(
         F.when(F.col("_r").isNull(), F.lit("left_only")).otherwise(F.lit("right_only")).alias("side"),
         F.coalesce("_l", "_r").alias(key),
     )
 
 
-def key_diff_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Five counts over the cleaned distinct keys: left, right, both, left only, right only."""
-    lk = normalize_key(left.select(key), key).select(F.col(key).alias("_l")).distinct()
-    rk = normalize_key(right.select(key), key).select(F.col(key).alias("_r")).distinct()
-    both = lk.join(rk, F.col("_l") == F.col("_r"), "full_outer")
+def key_diff_counts(both: DataFrame) -> DataFrame:
+    """Five counts over compared keys: left, right, both, left only, right only."""
     l, r = F.col("_l").isNotNull(), F.col("_r").isNotNull()
     return both.agg(
         F.count_if(l).alias("left"),

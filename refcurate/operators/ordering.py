@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refcurate.operators.lookup import bounded_broadcast
 from refcurate.session import checkpoint_root
 
 
@@ -81,6 +82,8 @@ def with_position(
     )
     if groups:
         firsts = numbered.groupBy(*groups).agg(F.min("_global").alias("_group_first"))
+        if materialize:
+            firsts = bounded_broadcast(firsts)  # few groups, as usual, need no shuffle of all rows by group
         numbered = numbered.join(firsts, [numbered[g].eqNullSafe(firsts[g]) for g in groups]).drop(
             *[firsts[g] for g in groups]
         )
@@ -136,6 +139,7 @@ def running_sum(
     if groups:
         # The running sum just before a group's first row is its smallest (global - value).
         starts = summed.groupBy(*groups).agg(F.min(F.col("_global") - F.coalesce(F.col(value), F.lit(0))).alias("_start"))
+        starts = bounded_broadcast(starts)
         summed = summed.join(starts, [summed[g].eqNullSafe(starts[g]) for g in groups]).drop(*[starts[g] for g in groups])
         result = F.col("_global") - F.col("_start")
     else:

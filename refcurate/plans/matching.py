@@ -269,8 +269,9 @@ def find_unmatched_ids(spark: SparkSession, folder: str) -> DataFrame:
     """
     taxa = read_table(spark, folder, "taxa")
     authority = read_table(spark, folder, "authority")
-    diff = matching.key_diff(taxa, authority, "taxon_id")
-    counts = matching.key_diff_counts(taxa, authority, "taxon_id").first()
+    both = stored(matching.compare_keys(taxa, authority, "taxon_id"), "compared-ids")
+    diff = matching.key_diff(both, "taxon_id")
+    counts = matching.key_diff_counts(both).first()
     log.info("id comparison: %s", counts.asDict())
     out = scratch_dir(spark, "unmatched-ids")
     for side, df in (("left", taxa), ("right", authority)):
@@ -289,7 +290,8 @@ def find_unmatched_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def id_diff_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Five counts of cleaned distinct taxon ids: master list, authority list, both, and each side only."""
-    return matching.key_diff_counts(read_table(spark, folder, "taxa"), read_table(spark, folder, "authority"), "taxon_id")
+    both = matching.compare_keys(read_table(spark, folder, "taxa"), read_table(spark, folder, "authority"), "taxon_id")
+    return matching.key_diff_counts(both)
 
 
 _SQL_WHITE = "[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]"

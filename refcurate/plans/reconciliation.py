@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from refcurate.operators import reconcile
 from refcurate.operators.clean import keep_first, nullify, update_from
-from refcurate.plans.common import commit_master
+from refcurate.plans.common import commit_master, stored
 from refcurate.session import read_table, scratch_dir
 from refcurate.sources.writers import write_csv
 
@@ -313,6 +313,7 @@ def review_export(spark: SparkSession, folder: str) -> DataFrame:
         "taxon_id", "taxon_sort", "taxon_name", "taxon_scientific_name", *FLAGS,
         "change_class", "change_class_notes", "panel_c_verdict",
     )
+    result = stored(result, "review-table")
     # A CSV for checking by hand in a spreadsheet.
     write_csv(result, scratch_dir(spark, "review-export"))
     return result

@@ -13,7 +13,7 @@ from refcurate.functions import clean_name, half_up_percent, strip_white
 from refcurate.operators.clean import column_names, keep_first, normalize_requests, update_from
 from refcurate.operators.edits import allocate_ids, normalized_adds
 from refcurate.operators.flags import changed_rows, derive_row_flags, refresh_flags
-from refcurate.operators.matching import cascade_match, flag_by_fallback, key_diff, match_rollup
+from refcurate.operators.matching import cascade_match, compare_keys, flag_by_fallback, key_diff, match_rollup
 from refcurate.operators.ordering import running_count_and_max, running_max, running_sum, with_position
 from refcurate.operators.reconcile import changelog, drift_flags, reconcile_codes, row_diff, split_compound_code
 from refcurate.operators.summary import class_by_level, next_id
@@ -266,7 +266,7 @@ def test_update_from_overwrites_with_null_and_keeps_unmatched(spark):
 def test_key_diff_cleans_ids(spark):
     left = spark.createDataFrame([(" a ",), ("b",), ("NaN",), ("",), (None,)], "taxon_id string")
     right = spark.createDataFrame([("a",), ("c",), ("null",)], "taxon_id string")
-    assert sorted(tuple(r) for r in key_diff(left, right, "taxon_id").collect()) == [("left_only", "b"), ("right_only", "c")]
+    assert sorted(tuple(r) for r in key_diff(compare_keys(left, right, "taxon_id"), "taxon_id").collect()) == [("left_only", "b"), ("right_only", "c")]
 
 
 def test_class_by_level_keeps_null_levels_apart(spark):
