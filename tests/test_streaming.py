@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from refcurate.plans.ingest import new_store_from
-from refcurate.streaming.requests import REQUEST_SCHEMA, run_request_stream
+from refcurate.streaming.requests import REQUEST_SCHEMA, apply_batch, apply_batches, run_request_stream
 from refcurate.streaming.reviews import REVIEW_SCHEMA, latest_reviews, run_review_stream
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -90,3 +91,45 @@ def test_request_stream_applies_batches_once_in_order(spark):
     # A second run over the same files (a restart) applies nothing again.
     run_request_stream(spark, os.path.join(source, "*"), store, os.path.join(work, "fresh-ckpt"))
     assert sorted((r.taxon_id, r.taxon_sort) for r in store.read_current().collect()) == got
+
+
+def test_batches_decided_together_match_one_after_another(spark):
+    # Requests on a list with gaps, a shared position and a row without one; made up at random for the test.
+    rng = random.Random(5)
+    positions = [1, 2, 3, 5, 6, 6, 9, 10, 11, None, 14, 15]
+    taxa = spark.createDataFrame(
+        [(f"u{5001 + i}", p, 1, "sp", 5001 + i, None, None) for i, p in enumerate(positions)],
+        "taxon_id string, taxon_sort long, is_ultrataxon smallint, taxon_level string, sp_id long, population string, aust_rli smallint",
+    ).cache()
+    rows = []
+    for batch in range(1, 10):
+        for seq in range(1, rng.choice([2, 2, 3, 4])):
+            if rng.random() < 0.4:
+                rows.append(_request(batch, seq, "delete", taxon_id=f"u{rng.randint(5001, 5014)}"))
+            else:
+                rows.append(_request(batch, seq, "add", str(rng.randint(1, 15)), rng.choice([None, None, f"u{rng.randint(5001, 5016)}"]), "1", rng.choice([None, None, "5015"])))
+    requests = spark.createDataFrame(rows, REQUEST_SCHEMA).cache()
+    new_list, committed, reasons = apply_batches(taxa, requests)
+    want, verdicts, errors = taxa, {}, set()
+    for batch in sorted({r[0] for r in rows}):
+        after, bad = apply_batch(want, requests.filter(F.col("batch_id") == batch))
+        verdicts[batch] = after is not None
+        if after is None:
+            errors |= {(batch, r.error) for r in bad.collect()}
+        else:
+            want = spark.createDataFrame(after.collect(), after.schema)
+    assert committed == verdicts and 3 <= sum(verdicts.values()) < len(verdicts)
+    assert {tuple(r) for r in reasons.collect()} == errors
+    assert sorted(map(str, new_list.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_many_batches_write_the_list_once(spark):
+    taxa = spark.createDataFrame([("a", 1, 1, "sp", 10, None, None)], "taxon_id string, taxon_sort long, is_ultrataxon smallint, taxon_level string, sp_id long, population string, aust_rli smallint")
+    work = tempfile.mkdtemp(prefix="refcurate-requests-")
+    store = new_store_from(spark, taxa, os.path.join(work, "list"))
+    rows = [_request(b, 1, "add", "1", f"x{b}", "1", str(20 + b)) for b in range(1, 13)]
+    spark.createDataFrame(rows, REQUEST_SCHEMA).write.parquet(os.path.join(work, "in"))
+    run_request_stream(spark, os.path.join(work, "in"), store, os.path.join(work, "ckpt"), files_per_trigger=None)
+    assert {r.taxon_id: r.taxon_sort for r in store.read_current().collect()} == {"a": 1} | {f"x{b}": 14 - b for b in range(1, 13)}
+    log = store.log().filter("label like 'batch-%'").collect()
+    assert len(log) == 12 and [r.label for r in log if r.kind == "version"] == ["batch-12"]
