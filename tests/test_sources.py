@@ -96,6 +96,26 @@ def test_import_feed_headers_repeats_and_types(spark):
     assert got == [("Emu", 12, "a"), ("Kiwi", None, "b")]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_one_large_csv_is_read_by_many_tasks(spark, end):
+    # Line breaks, quotes and commas in quoted fields, a quote inside plain text, empty fields and a blank line; made up for the test.
+    fields = ['"a, b"', '"line one%sline two"' % end, '5" bill', '"said ""yes"""', '"""%s%s,"' % (end, end), '""', "", '"%s"' % ("long%s" % end * 40)]
+    rows = [f"{i},{fields[i % 8]},{fields[i * 5 % 7]}" for i in range(300)]
+    path = os.path.join(_new_dir(), "list.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(end.join(['id,"two%slines",third' % end, *rows[:100], "", *rows[100:]]) + end)
+    whole = spark.read.options(header=True, multiLine=True, escape='"', nullValue="\x01").schema("a long, b string, c string").csv(path)
+    want = sorted(map(str, whole.collect()))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        loaded = import_feed(spark, path)
+        assert loaded.rows.rdd.getNumPartitions() > 4
+        assert loaded.n_rows == 300 and sorted(map(str, loaded.rows.toDF("a", "b", "c").collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_read_request_files_numbers_records_in_file_order(spark):
     folder = _new_dir()
     columns = ["action", "taxon_id", "taxon_name"]
