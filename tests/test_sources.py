@@ -116,6 +116,20 @@ def test_one_large_csv_is_read_by_many_tasks(spark, end):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+def test_aliases_apply_to_a_csv_that_many_tasks_read(spark):
+    path = os.path.join(_new_dir(), "list.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Taxon name,English name,Sequence\n" + "".join(f'"name\n{i}","other {i}",{i}\n' for i in range(100)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        loaded = import_feed(spark, path, aliases={"english_name": "taxon_name", "sequence": "taxon_sort"}, known=["taxon_name", "taxon_sort"])
+        assert loaded.rows.columns == ["taxon_name", "english_name", "taxon_sort"] and loaded.rows.rdd.getNumPartitions() > 4
+        assert {tuple(r) for r in loaded.rows.collect()} == {(f"name\n{i}", f"other {i}", i) for i in range(100)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_read_request_files_numbers_records_in_file_order(spark):
     folder = _new_dir()
     columns = ["action", "taxon_id", "taxon_name"]
