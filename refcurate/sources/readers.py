@@ -57,24 +57,29 @@ def read_delimited(
 #: A line, begun outside quotes, that ends inside a quoted field. A quote opens a field only at its start.
 _OPEN = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),)*+"[^"]*+(?:""[^"]*+)*+\z'
 
+#: Lines of one stretch, the unit in which a file's lines are dealt to tasks, as a power of two.
+_STRETCH_BITS = 16
+
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of comma-separated files as text (``record``), without each file's header, read by many tasks however large a file is.
 
     A quoted field may hold line breaks, so whether a line begins a record depends on all lines before it. Each line
-    turns 'outside quotes' and 'inside quotes' into one of the two; these steps are chained within each block of a
-    file, then over the blocks, of which there is one row each. Only lines of longer records are shuffled to be joined.
+    turns 'outside quotes' and 'inside quotes' into one of the two; these steps are chained within each stretch of
+    lines, then over the stretches, of which there is one row each. Stretches are much smaller than a file's blocks, so
+    that tasks get about equal shares of a large file. Only lines of longer records are shuffled again to be joined.
     """
     first = spark.read.text(path, lineSep="\n").first()
     # Files with bare carriage returns look like one line.
     end = "\r" if first and "\r" in re.sub('"[^"]*"', "", first[0]).rstrip("\r") else "\n"
-    block = ["file", "at"]
+    stretch = ["file", "at", "part"]
     lines = spark.read.text(path, lineSep=end).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), F.monotonically_increasing_id().alias("n"), "value",
     )
+    lines = lines.withColumn("part", F.shiftright("n", _STRETCH_BITS))
     # Where a line ends that begins outside quotes, and where if it begins inside.
     lines = lines.withColumn("outside", F.col("value").rlike(_OPEN)).withColumn("inside", F.concat(F.lit('"'), "value").rlike(_OPEN))
-    before = Window.partitionBy(*block).orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*stretch).orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     swaps = F.coalesce(F.count_if(F.col("outside") & ~F.col("inside")).over(before) % 2 == 1, F.lit(False))
     settled = F.when(F.col("outside") == F.col("inside"), F.col("outside") != F.col("swapped"))
     lines = lines.withColumn("swapped", swaps).withColumn("settled", F.last(settled, True).over(before))
@@ -82,32 +87,32 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     filled = ~F.col("value").isin("", "\r")
     last = F.max_by(F.struct("outside", "inside", "swapped", "settled"), "n")
-    blocks = lines.groupBy(*block).agg(last.alias("last"), F.min(F.when(filled, F.col("n"))).alias("header")).orderBy(*block).collect()
+    stretches = lines.groupBy(*stretch).agg(last.alias("last"), F.min(F.when(filled, F.col("n"))).alias("header")).orderBy(*stretch).collect()
     begun, file, within, header = [], None, False, None
-    for b in blocks:
+    for b in stretches:
         if b.file != file:
             file, within, header = b.file, False, None
         header = b.header if header is None else header
-        begun.append((b.file, b["at"], within, header))
+        begun.append((b.file, b["at"], b.part, within, header))
         state = (within if b.last.settled is None else b.last.settled) != b.last.swapped
         within = b.last.inside if state else b.last.outside
-    begun = F.broadcast(spark.createDataFrame(begun, "file string, at long, within boolean, header long"))
-    lines = lines.join(begun, block).withColumn("continues", F.coalesce("settled", "within") != F.col("swapped"))
+    begun = F.broadcast(spark.createDataFrame(begun, "file string, at long, part long, within boolean, header long"))
+    lines = lines.join(begun, stretch).withColumn("continues", F.coalesce("settled", "within") != F.col("swapped"))
     lines = lines.withColumn("goes_on", F.when(F.col("continues"), F.col("inside")).otherwise(F.col("outside")))
     whole = lines.filter(~F.col("continues") & ~F.col("goes_on")).select("n", "header", F.col("value").alias("record"))
 
     pieces = lines.filter(F.col("continues") | F.col("goes_on"))
     begins = F.when(~F.col("continues"), F.col("n"))
     left_open, opened = [], None
-    for b in pieces.groupBy(*block).agg(F.max(begins).alias("opened")).orderBy(*block).collect():
-        left_open.append((b.file, b["at"], opened))
+    for b in pieces.groupBy(*stretch).agg(F.max(begins).alias("opened")).orderBy(*stretch).collect():
+        left_open.append((b.file, b["at"], b.part, opened))
         opened = opened if b.opened is None else b.opened
-    left_open = F.broadcast(spark.createDataFrame(left_open, "file string, at long, opened long"))
-    key = F.coalesce(F.last(begins, True).over(Window.partitionBy(*block).orderBy("n")), "opened")
+    left_open = F.broadcast(spark.createDataFrame(left_open, "file string, at long, part long, opened long"))
+    key = F.coalesce(F.last(begins, True).over(Window.partitionBy(*stretch).orderBy("n")), "opened")
     # Line breaks in fields are read as line feeds if they are like the first one of the file.
     value = F.regexp_replace("value", r"\r\z", "") if first and first[0].endswith("\r") else F.col("value")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("at", "n", value.alias("value"))))["value"], "\n")
-    joined = pieces.join(left_open, block).withColumn("first", key).groupBy("first", "header").agg(text.alias("record"))
+    joined = pieces.join(left_open, stretch).withColumn("first", key).groupBy("first", "header").agg(text.alias("record"))
     records = whole.union(joined.select(F.col("first").alias("n"), "header", "record")).filter("n <> header")
     return records.select(F.regexp_replace("record", r"\r\z", "").alias("record")).filter("record <> ''")
 

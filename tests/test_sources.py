@@ -12,6 +12,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from refcurate.plans.ingest import LoadError, ingest_edited_copy, new_store_from
 from refcurate.sources.readers import import_feed, read_delimited
@@ -130,6 +131,23 @@ def test_aliases_apply_to_a_csv_that_many_tasks_read(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+def test_lines_of_one_block_are_dealt_to_many_tasks(spark):
+    # Two lines a record after a header of one, so that every stretch of lines but the first begins inside quotes.
+    n = 350_000
+    path = os.path.join(_new_dir(), "list.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("note\n" + '"a\nb"\n' * n)
+    assert spark.read.text(path).rdd.getNumPartitions() == 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        loaded = import_feed(spark, path)
+        assert loaded.n_rows == n and [tuple(r) for r in loaded.rows.distinct().collect()] == [("a\nb",)]
+        lines = spark.read.parquet(*loaded.rows.inputFiles()).groupBy(F.input_file_name()).count()
+        assert lines.agg(F.max("count")).first()[0] < 2 * n
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_read_request_files_numbers_records_in_file_order(spark):
     folder = _new_dir()
     columns = ["action", "taxon_id", "taxon_name"]
